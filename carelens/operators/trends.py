@@ -7,6 +7,7 @@ grain; feed them claim-grain tables so multi-line claims count once.
 from __future__ import annotations
 
 import math
+import sys
 from functools import reduce
 
 import numpy as np
@@ -15,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.operators import measures
+from carelens.session import ship_with_tasks
 from carelens.operators.collapse import INPATIENT_CLAIMS_SQL
 from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
 
+ship_with_tasks(sys.modules[__name__])
+
 HISTOGRAM_BINS = 40
 DENSITY_POINTS = 200
 

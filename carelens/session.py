@@ -50,3 +50,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
     return root
+
+
+def ship_with_tasks(module) -> None:
+    """Serialize a module's functions by value into Python tasks.
+
+    Executors then run this library's Arrow-batch code without the package
+    being installed on them.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
+def materialize(df):
+    """Cut the lineage of a result that several later jobs read.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``, a shared
+    location on a cluster) the rows are written there, so a lost executor
+    costs a re-read, not a recomputation. Without one the rows are cached;
+    the lineage stays valid because every input is deterministic.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            spark.sparkContext.setCheckpointDir(folder)
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
