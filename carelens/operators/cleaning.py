@@ -43,6 +43,12 @@ def _string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
+def present_columns(df: DataFrame, names) -> list[str]:
+    """The columns of ``df`` matching ``names`` (case-insensitively), in ``names`` order."""
+    by_lower = {c.lower(): c for c in df.columns}
+    return [by_lower[n.lower()] for n in names if n.lower() in by_lower]
+
+
 def replace_null_tokens(df: DataFrame) -> DataFrame:
     """Every text value that is a null token becomes NULL."""
     return df.withColumns({c: null_tokens_to_null(c) for c in _string_columns(df)})
@@ -50,12 +56,13 @@ def replace_null_tokens(df: DataFrame) -> DataFrame:
 
 def drop_unidentified(df: DataFrame) -> DataFrame:
     """Drop lines whose claim id is NULL, when the column exists."""
-    return df.dropna(subset=["clm_id"]) if "clm_id" in df.columns else df
+    found = present_columns(df, ["clm_id"])
+    return df.dropna(subset=found) if found else df
 
 
 def sanitize_amounts(df: DataFrame, columns=AMOUNT_COLUMNS) -> DataFrame:
     """Amounts as decimals; unreadable or NULL becomes 0, negatives become 0."""
-    present = [c for c in columns if c in df.columns]
+    present = present_columns(df, columns)
     zero = F.lit(0).cast(MONEY)
     return df.withColumns(
         {c: F.greatest(F.coalesce(parse_decimal(c, MONEY), zero), zero) for c in present}
@@ -64,7 +71,7 @@ def sanitize_amounts(df: DataFrame, columns=AMOUNT_COLUMNS) -> DataFrame:
 
 def standardize_dates(df: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
     """Parse the listed date columns that exist; unreadable text becomes NULL."""
-    return df.withColumns({c: parse_date(c) for c in columns if c in df.columns})
+    return df.withColumns({c: parse_date(c) for c in present_columns(df, columns)})
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
