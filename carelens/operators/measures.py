@@ -262,3 +262,14 @@ SELECT provider_id, CAST(claims AS BIGINT) AS claims, CAST(b AS DOUBLE) AS total
        CAST(rank() OVER (ORDER BY r DESC) AS INTEGER) AS risk_rank, CAST(settings AS INTEGER) AS settings
 FROM p
 """
+
+MEASURE_REPORT_BY_DENIAL_CODE_SQL = f"""
+WITH {_IC}
+SELECT clm_mdcr_non_pmt_rsn_cd AS denial_code, CAST({_BILLED} AS DOUBLE) AS total_billed,
+       CAST({_COLLECTED} AS DOUBLE) AS total_collected, CAST({_RISK} AS DOUBLE) AS revenue_at_risk,
+       {_RATE} AS denial_rate_pct, CAST({_BILLED} - {_COLLECTED} AS DOUBLE) AS revenue_gap,
+       CAST(count(*) FILTER (WHERE clm_mdcr_non_pmt_rsn_cd IS NOT NULL) AS BIGINT) AS denied_claim_count,
+       CAST(count(*) AS BIGINT) AS total_claim_count,
+       CASE WHEN count(*) > 0 THEN CAST({_COLLECTED} AS DOUBLE) / count(*) ELSE 0.0 END AS avg_payment_per_claim
+FROM ic WHERE clm_mdcr_non_pmt_rsn_cd IS NOT NULL GROUP BY clm_mdcr_non_pmt_rsn_cd
+"""

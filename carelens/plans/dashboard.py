@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carelens.functions import measures as m
 
 from carelens.operators import kpis, measures, trends
 from carelens.plans import layer
@@ -85,3 +88,10 @@ def executive_kpis(spark: SparkSession, data_dir: str, flagged: DataFrame | None
     return kpis.executive_kpis(layer.institutional(spark, data_dir),
                                layer.claims(spark, data_dir, "inpatient"),
                                layer.claims(spark, data_dir, "hha"), flagged)
+
+
+def measure_report_by_denial_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight measures per denial code over denied claims: the cross-filtered dashboard cards."""
+    claims = layer.institutional(spark, data_dir)
+    coded = claims.withColumn("denial_code", F.col("clm_mdcr_non_pmt_rsn_cd"))
+    return measures.measure_report(coded, by=("denial_code",), where=m.denied())

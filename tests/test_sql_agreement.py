@@ -31,6 +31,7 @@ CASES = [
     (reports.top_denial_codes, finance.TOP_DENIAL_CODES_SQL),
     (reports.drug_cost_by_beneficiary_year, finance.DRUG_COST_BY_BENEFICIARY_YEAR_SQL),
     (dashboard.measure_report, measures.MEASURE_REPORT_SQL),
+    (dashboard.measure_report_by_denial_code, measures.MEASURE_REPORT_BY_DENIAL_CODE_SQL),
     (dashboard.kpi_cards, measures.KPI_CARDS_SQL),
     (dashboard.provider_risk_rank, measures.PROVIDER_RISK_RANK_SQL),
     (dashboard.top_provider_leakage, measures.TOP_PROVIDER_LEAKAGE_SQL),
