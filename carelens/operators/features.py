@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.functions.reuse import keep_columns, kept
 from carelens.operators.collapse import INPATIENT_CLAIMS_SQL
 
 UNKNOWN_PROVIDER = "UNKNOWN_PROVIDER"
@@ -27,11 +28,13 @@ Z_NAMES = ("z_pmt", "z_days", "z_lines", "z_deviation")
 
 
 def _provider_stats(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("provider_id").agg(
+    # the claim columns are referenced so both sides of the join share one collapse
+    return kept(claims.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("provider_claim_count"),
         F.sum("_pay").alias("_pay_sum"),
         F.count("_pay").alias("_pay_n"),
-    )
+        *keep_columns("bene_id", "clm_id", "clm_utlztn_day_cnt", "line_item_count"),
+    ))
 
 
 def _with_provider(inpatient: DataFrame) -> DataFrame:
@@ -82,8 +85,10 @@ def standardize(df: DataFrame, columns, names) -> DataFrame:
     The means and deviations are one aggregate row joined to every row by
     a broadcast of that single row.
     """
-    stats = df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(columns)])
+    others = [c for c in df.columns if c not in columns]
+    stats = kept(df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)],
+                        *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(columns)],
+                        *keep_columns(*others)))
     joined = df.join(F.broadcast(stats), how="inner")
     zs = [
         F.when(F.col(f"_s{i}") == 0, F.lit(0.0))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import duckdb_sql as sq
 from carelens.functions.money import mean_half_away, round_half_away
+from carelens.functions.reuse import keep_columns, kept
 from carelens.operators import collapse
 from carelens.operators.cleaning import CLEAN_DRUG_EVENTS_SQL
 from carelens.operators.collapse import SETTING_LABELS
@@ -76,7 +77,11 @@ def high_complexity_claims(institutional: DataFrame, factor: float = 5.0,
     settings, not by the data.
     """
     known = institutional.filter(F.col("prvdr_num").isNotNull())
-    means = known.groupBy("claim_type").agg(F.avg("line_item_count").alias("_mean_lines"))
+    # the claim columns are referenced so both sides of the join share one collapse
+    means = kept(known.groupBy("claim_type").agg(
+        F.avg("line_item_count").alias("_mean_lines"),
+        *keep_columns("bene_id", "clm_id", "clm_pmt_amt"),
+    ))
     flagged = known.join(F.broadcast(means), "claim_type").filter(
         F.col("line_item_count") > F.col("_mean_lines") * F.lit(factor)
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.functions.reuse import keep_columns, kept
+
 from carelens.operators.collapse import HHA_CLAIMS_SQL, INPATIENT_CLAIMS_SQL
 from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
 
@@ -51,7 +53,8 @@ def complexity_exposure(inpatient: DataFrame, hha: DataFrame, factor: float = 5.
     """
     pool = inpatient.select("clm_pmt_amt", "line_item_count").unionByName(
         hha.select("clm_pmt_amt", "line_item_count"))
-    mean = pool.agg(F.avg("line_item_count").alias("_mean_lines"))
+    # payments are referenced so both sides share one collapse of each setting
+    mean = kept(pool.agg(*keep_columns("clm_pmt_amt"), F.avg("line_item_count").alias("_mean_lines")))
     complex_rows = pool.join(F.broadcast(mean), how="inner").filter(
         F.col("line_item_count") > F.col("_mean_lines") * F.lit(factor))
     return _exposure(complex_rows)
