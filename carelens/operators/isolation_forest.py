@@ -243,12 +243,14 @@ def detect_anomalies(df: DataFrame, feature_cols, contamination: float = 0.03, s
                      key_cols=("bene_id", "clm_id"), approximate: bool = False) -> DataFrame:
     """Standardize, fit, score and label: ``df`` with severity, flag and risk category.
 
-    The unscaled input columns are kept. The scored rows are materialized
-    once, because the quantile passes and the labels all read them.
+    The unscaled input columns are kept. The input, its z-scores and the
+    scored rows are each materialized once (checkpoint folder, else cache),
+    because several passes read them.
     """
     feature_cols = list(feature_cols)
     z_cols = [f"_z_{c}" for c in feature_cols]
-    with_z = standardize_keep(df, feature_cols, z_cols)
+    # the features are read by the statistics, the count, the sample and the scoring
+    with_z = materialize(standardize_keep(materialize(df), feature_cols, z_cols))
     model = fit_isolation_forest(with_z, z_cols, key_cols, n_trees, max_samples, seed)
     scored = materialize(score_anomalies(with_z, model, "_raw_score").drop(*z_cols))
     return label_anomalies(scored, "_raw_score", contamination, approximate)

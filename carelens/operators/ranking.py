@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.session import materialize
+
 
 def competition_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
                           ranges: int = 64) -> DataFrame:
@@ -25,8 +27,10 @@ def competition_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
     Ties share a rank and leave gaps. ``value_col`` must be non-null and of
     an exact type (decimal or integer), because ranks are joined back on it.
     The range cut points are a bounded list of ``ranges - 1`` values read
-    by the driver.
+    by the driver. ``df`` is materialized first (checkpoint folder, else
+    cache), because the cut points, the ranges and the final join read it.
     """
+    df = materialize(df)
     values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_rows"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = values.agg(

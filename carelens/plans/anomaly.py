@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.operators import audits, features
 from carelens.operators import isolation_forest as iforest
 from carelens.plans import layer
+from carelens.session import materialize
 
 CONTAMINATION = 0.03
 SEED = 42
@@ -30,16 +31,21 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.standardize_features(claim_features(spark, data_dir))
 
 
+def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored features, materialized: the count, the sample and the scoring all read them."""
+    return materialize(standardize_features(spark, data_dir))
+
+
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grown forest as a node table (tree, node, feature, threshold, children, size, depth)."""
-    z = standardize_features(spark, data_dir)
+    z = _model_inputs(spark, data_dir)
     model = iforest.fit_isolation_forest(z, features.Z_NAMES, n_trees=N_TREES,
                                          max_samples=MAX_SAMPLES, seed=SEED)
     return spark.createDataFrame(model.nodes, iforest.NODE_SCHEMA)
 
 
 def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    z = standardize_features(spark, data_dir)
+    z = _model_inputs(spark, data_dir)
     model = iforest.fit_isolation_forest(z, features.Z_NAMES, n_trees=N_TREES,
                                          max_samples=MAX_SAMPLES, seed=SEED)
     return iforest.score_anomalies(z, model).select("bene_id", "clm_id", "anomaly_raw_score")
