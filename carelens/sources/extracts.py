@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,24 +43,25 @@ def clean_dataset(raw: DataFrame, dataset: str) -> DataFrame:
 
 
 def prepare_extracts(spark: SparkSession, raw_dir: str, out_dir: str, run_id: str | None = None,
-                     fmt: str = "parquet", datasets=EXTRACT_DATASETS) -> DataFrame:
+                     fmt: str = "parquet", datasets=EXTRACT_DATASETS, parallel: int = 4) -> DataFrame:
     """Clean each raw extract present in ``raw_dir`` and write it under ``out_dir``.
 
     Returns the manifest: ``dataset, rows_in, rows_out``. An absent dataset
     is skipped and has no manifest row. ``rows_out`` is counted from the
-    written table.
+    written table. Up to ``parallel`` datasets are written at once, as
+    concurrent Spark jobs, so small extracts do not leave the cluster idle.
     """
     run_id = run_id or new_run_id()
-    rows = []
-    for dataset in datasets:
-        if not table_exists(raw_dir, dataset):
-            continue
+    present = [d for d in datasets if table_exists(raw_dir, d)]
+
+    def prepare(dataset: str):
         raw = read_table(spark, raw_dir, dataset)
         target = clean_table_path(out_dir, dataset, run_id)
         write_table(clean_dataset(raw, dataset), target, fmt)
-        rows_in = raw.count()
-        rows_out = spark.read.format(fmt).load(target).count()
-        rows.append((dataset, rows_in, rows_out))
+        return dataset, raw.count(), spark.read.format(fmt).load(target).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(prepare, present))
     return spark.createDataFrame(rows, "dataset string, rows_in bigint, rows_out bigint")
 
 

@@ -29,9 +29,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Schemas already read, by table path: later reads pass the schema and skip
+# reading Parquet footers on the driver.
+_SCHEMAS: dict[str, object] = {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    known = _SCHEMAS.get(path)
+    if known is not None:
+        return spark.read.schema(known).parquet(path)
+    df = spark.read.parquet(path)
+    _SCHEMAS[path] = df.schema
+    return df
+
+
+def forget_schemas() -> None:
+    """Drop remembered table schemas (after a table was rewritten with new columns)."""
+    _SCHEMAS.clear()
 
 
 def table_exists(data_dir: str, name: str) -> bool:
