@@ -16,7 +16,12 @@ from carelens.functions.money import MONEY
 from carelens.functions.text import null_tokens_to_null, parse_decimal
 from carelens.functions import duckdb_sql as sq
 from carelens.operators import collapse, features
-from carelens.operators.cleaning import AMOUNT_COLUMNS, CLEAN_DRUG_EVENTS_SQL, DATE_COLUMNS, clean_claim_lines
+from carelens.operators.cleaning import (
+    CLAIM_LINE_COLUMNS,
+    CLEAN_DRUG_EVENTS_SQL,
+    clean_claim_lines,
+    clean_line_columns_sql,
+)
 from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
 
 
@@ -171,16 +176,7 @@ FROM a
 def _cleaning_audit_sql(table: str, columns: tuple[str, ...]) -> str:
     """Line-cleaning counts of one raw claim-line table (with its column list)."""
     tok = {c: sq.null_token(c) for c in columns}
-    converted = []
-    for c in columns:
-        if c in AMOUNT_COLUMNS:
-            converted.append(f"greatest(coalesce({sq.money(tok[c])}, 0), 0) AS {c}")
-        elif c in DATE_COLUMNS:
-            converted.append(f"{sq.date(tok[c])} AS {c}")
-        elif c == "received_ts":
-            converted.append(c)
-        else:
-            converted.append(f"{tok[c]} AS {c}")
+    converted = clean_line_columns_sql(columns)
     negatives = ", ".join(
         f"count(*) FILTER (WHERE {tok['clm_id']} IS NOT NULL AND {sq.money(tok[col])} < 0) AS {label}"
         if col in columns else f"0 AS {label}"
@@ -197,33 +193,5 @@ FROM (SELECT count(*) AS rows_in, count(*) FILTER (WHERE {tok['clm_id']} IS NULL
                                         WHERE {tok['clm_id']} IS NOT NULL)) o"""
 
 
-# Raw columns of each claim-line extract, in file order.
-CLAIM_LINE_COLUMNS = {
-    "inpatient_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num",
-                        "clm_pmt_amt", "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd",
-                        "clm_utlztn_day_cnt", "clm_admsn_dt", "nch_bene_dschrg_dt", "nch_wkly_proc_dt",
-                        "fi_clm_proc_dt", "prncpal_dgns_cd", "clm_drg_cd", "ptnt_dschrg_stus_cd", "rev_cntr",
-                        "hcpcs_cd", "rev_cntr_tot_chrg_amt", "received_ts"),
-    "snf_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num", "clm_pmt_amt",
-                  "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd", "clm_utlztn_day_cnt",
-                  "clm_admsn_dt", "nch_bene_dschrg_dt", "nch_wkly_proc_dt", "fi_clm_proc_dt", "prncpal_dgns_cd",
-                  "ptnt_dschrg_stus_cd", "rev_cntr", "hcpcs_cd", "rev_cntr_tot_chrg_amt", "received_ts"),
-    "hha_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num", "clm_pmt_amt",
-                  "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd", "nch_wkly_proc_dt",
-                  "fi_clm_proc_dt", "prncpal_dgns_cd", "rev_cntr", "hcpcs_cd", "rev_cntr_tot_chrg_amt",
-                  "received_ts"),
-    "hospice_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num",
-                      "clm_pmt_amt", "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd",
-                      "clm_utlztn_day_cnt", "nch_wkly_proc_dt", "fi_clm_proc_dt", "prncpal_dgns_cd", "rev_cntr",
-                      "hcpcs_cd", "rev_cntr_tot_chrg_amt", "received_ts"),
-    "outpatient_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num",
-                         "clm_pmt_amt", "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd",
-                         "nch_wkly_proc_dt", "fi_clm_proc_dt", "rev_cntr", "hcpcs_cd", "rev_cntr_tot_chrg_amt",
-                         "received_ts"),
-    "dme_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num", "carr_num",
-                  "clm_pmt_amt", "nch_prmry_pyr_clm_pd_amt", "line_cms_type_srvc_cd", "hcpcs_cd",
-                  "line_nch_pmt_amt", "received_ts"),
-}
-
 CLEANING_AUDIT_SQL = "\nUNION ALL\n".join(
     _cleaning_audit_sql(table, cols) for table, cols in CLAIM_LINE_COLUMNS.items())

@@ -147,3 +147,66 @@ SELECT pde_id, bene_id, {sq.date('srvc_dt')} AS srvc_dt, prod_srvc_id,
 FROM drug_events
 WHERE {sq.present('pde_id')} AND {sq.present('srvc_dt')}
 """
+
+
+# Raw columns of each claim-line extract, in file order.
+CLAIM_LINE_COLUMNS = {
+    "inpatient_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num",
+                        "clm_pmt_amt", "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd",
+                        "clm_utlztn_day_cnt", "clm_admsn_dt", "nch_bene_dschrg_dt", "nch_wkly_proc_dt",
+                        "fi_clm_proc_dt", "prncpal_dgns_cd", "clm_drg_cd", "ptnt_dschrg_stus_cd", "rev_cntr",
+                        "hcpcs_cd", "rev_cntr_tot_chrg_amt", "received_ts"),
+    "snf_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num", "clm_pmt_amt",
+                  "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd", "clm_utlztn_day_cnt",
+                  "clm_admsn_dt", "nch_bene_dschrg_dt", "nch_wkly_proc_dt", "fi_clm_proc_dt", "prncpal_dgns_cd",
+                  "ptnt_dschrg_stus_cd", "rev_cntr", "hcpcs_cd", "rev_cntr_tot_chrg_amt", "received_ts"),
+    "hha_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num", "clm_pmt_amt",
+                  "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd", "nch_wkly_proc_dt",
+                  "fi_clm_proc_dt", "prncpal_dgns_cd", "rev_cntr", "hcpcs_cd", "rev_cntr_tot_chrg_amt",
+                  "received_ts"),
+    "hospice_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num",
+                      "clm_pmt_amt", "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd",
+                      "clm_utlztn_day_cnt", "nch_wkly_proc_dt", "fi_clm_proc_dt", "prncpal_dgns_cd", "rev_cntr",
+                      "hcpcs_cd", "rev_cntr_tot_chrg_amt", "received_ts"),
+    "outpatient_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num",
+                         "clm_pmt_amt", "clm_tot_chrg_amt", "nch_prmry_pyr_clm_pd_amt", "clm_mdcr_non_pmt_rsn_cd",
+                         "nch_wkly_proc_dt", "fi_clm_proc_dt", "rev_cntr", "hcpcs_cd", "rev_cntr_tot_chrg_amt",
+                         "received_ts"),
+    "dme_lines": ("bene_id", "clm_id", "clm_line_num", "clm_from_dt", "clm_thru_dt", "prvdr_num", "carr_num",
+                  "clm_pmt_amt", "nch_prmry_pyr_clm_pd_amt", "line_cms_type_srvc_cd", "hcpcs_cd",
+                  "line_nch_pmt_amt", "received_ts"),
+}
+
+
+def clean_line_columns_sql(columns) -> list[str]:
+    """The cleaned value of every column of a claim-line table, as DuckDB SQL."""
+    out = []
+    for c in columns:
+        tok = sq.null_token(c)
+        if c in AMOUNT_COLUMNS:
+            out.append(f"greatest(coalesce({sq.money(tok)}, 0), 0) AS {c}")
+        elif c in DATE_COLUMNS:
+            out.append(f"{sq.date(tok)} AS {c}")
+        elif c == "received_ts":
+            out.append(c)
+        else:
+            out.append(f"{tok} AS {c}")
+    return out
+
+
+# SQL statement of the cleaned inpatient lines over the raw table.
+CLEAN_INPATIENT_LINES_SQL = (
+    f"SELECT DISTINCT {', '.join(clean_line_columns_sql(CLAIM_LINE_COLUMNS['inpatient_lines']))}\n"
+    f"FROM inpatient_lines WHERE {sq.null_token('clm_id')} IS NOT NULL"
+)
+
+_BENEFICIARY_COLUMNS = ("bene_id", "ref_year", "state_code", "age_at_end_ref_yr", "sex_ident_cd", "bene_race_cd",
+                        "esrd_ind", "bene_enrollmt_ref_yr", "bene_birth_dt", "bene_death_dt")
+
+# SQL statement of the cleaned beneficiary snapshots over the raw table.
+CLEAN_BENEFICIARY_YEARS_SQL = "SELECT DISTINCT " + ", ".join(
+    c if c == "ref_year" else
+    f"{sq.date(sq.null_token(c))} AS {c}" if c in BENEFICIARY_DATE_COLUMNS else
+    f"{sq.null_token(c)} AS {c}"
+    for c in _BENEFICIARY_COLUMNS
+) + "\nFROM beneficiary_years"

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.functions import duckdb_sql as sq
 from carelens.functions.text import parse_int_truncated
 from carelens.operators import collapse
 from carelens.operators.collapse import SETTING_LABELS
@@ -103,3 +104,12 @@ INSTITUTIONAL_CLAIMS_SQL = "\nUNION ALL\n".join(
         ("hospice", collapse.HOSPICE_CLAIMS_SQL),
     )
 )
+
+# SQL statement of the stacked demographic columns over the raw snapshots.
+BENEFICIARY_SNAPSHOTS_SQL = f"""
+SELECT bene_id, state_code, {sq.days('age_at_end_ref_yr')} AS age_at_end_ref_yr, sex_ident_cd, bene_race_cd,
+       esrd_ind, {sq.days('bene_enrollmt_ref_yr')} AS bene_enrollmt_ref_yr
+FROM beneficiary_years
+"""
+
+DENIED_CLAIMS_SQL = f"SELECT * FROM ({INSTITUTIONAL_CLAIMS_SQL}) WHERE clm_mdcr_non_pmt_rsn_cd IS NOT NULL"

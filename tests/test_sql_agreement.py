@@ -17,6 +17,10 @@ CASES = [
     (clean_layer.collapse_dme, collapse.DME_CLAIMS_SQL),
     (clean_layer.institutional_claims, union.INSTITUTIONAL_CLAIMS_SQL),
     (clean_layer.clean_drug_events, cleaning.CLEAN_DRUG_EVENTS_SQL),
+    (clean_layer.clean_claim_lines, cleaning.CLEAN_INPATIENT_LINES_SQL),
+    (clean_layer.clean_beneficiary_years, cleaning.CLEAN_BENEFICIARY_YEARS_SQL),
+    (clean_layer.beneficiary_snapshots, union.BENEFICIARY_SNAPSHOTS_SQL),
+    (clean_layer.denied_claims, union.DENIED_CLAIMS_SQL),
     (clean_layer.cost_ledger, finance.COST_LEDGER_SQL),
     (reports.top_providers, finance.TOP_PROVIDERS_SQL),
     (reports.payment_by_claim_type, finance.PAYMENT_BY_CLAIM_TYPE_SQL),

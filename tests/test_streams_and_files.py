@@ -147,3 +147,18 @@ def test_publish_is_rerunnable(spark, small_dir):
     assert first == second and len(first) == 8 and views.clean_layer_present(spark)
     assert spark.sql("SELECT count(*) FROM vw_all_provider_claims").first()[0] == \
         dict((r["view_name"], r["row_count"]) for r in first)["vw_all_provider_claims"]
+
+
+def test_export_keeps_header_when_no_claim_is_flagged(spark):
+    from carelens.sources import exports
+
+    schema = ("bene_id string, clm_id string, clm_pmt_amt double, anomaly_score int, anomaly_severity double, "
+              "risk_category string")
+    df = spark.createDataFrame([("B", "C1", 10.0, 1, 0.5, "Normal Claim")], schema)
+    out = folder()
+    paths = exports.export_scored_claims(df, out)
+    files = [f for f in os.listdir(paths["flagged_sample"]) if f.endswith(".csv")]
+    text = "".join(open(os.path.join(paths["flagged_sample"], f)).read() for f in files)
+    assert text.strip() == "bene_id,clm_id,clm_pmt_amt,anomaly_score,anomaly_severity,risk_category"
+    assert exports.read_export(df.schema, spark, paths["scored_claims"]).count() == 1
+    assert exports.export_scored_claims(df.limit(0), folder()) is None
