@@ -107,6 +107,21 @@ def clean_beneficiary_years(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stack_beneficiary_years(snapshots_by_year: dict[int, DataFrame]) -> DataFrame:
+    """Stack yearly snapshot files into one table with ``ref_year``, matching columns by name.
+
+    Years whose file carries extra or fewer columns still stack: missing
+    columns are NULL. Years absent from the mapping are simply not there.
+    """
+    if not snapshots_by_year:
+        raise ValueError("no snapshot years given")
+    parts = [df.withColumn("ref_year", F.lit(int(year))) for year, df in sorted(snapshots_by_year.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def clean_drug_events(events: DataFrame) -> DataFrame:
     """Typed view of prescription drug events, one row per raw row.
 

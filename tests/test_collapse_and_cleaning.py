@@ -79,3 +79,11 @@ def test_clean_drug_events_keeps_repeats_and_leading_zeros(spark):
     assert len(got) == 2
     assert got[0]["prod_srvc_id"] == "00000050935" and got[0]["qty_dspnsd_num"] == 7.5
     assert got[0]["days_suply_num"] == 30
+
+
+def test_stack_beneficiary_years_matches_columns_by_name(spark):
+    y1 = spark.createDataFrame([("B1", "01")], "bene_id string, state_code string")
+    y2 = spark.createDataFrame([("05", "B1", "1")], "state_code string, bene_id string, sex_ident_cd string")
+    out = cleaning.stack_beneficiary_years({2016: y2, 2015: y1})
+    rows = sorted((r["ref_year"], r["bene_id"], r["state_code"], r["sex_ident_cd"]) for r in out.collect())
+    assert rows == [(2015, "B1", "01", None), (2016, "B1", "05", "1")]
