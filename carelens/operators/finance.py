@@ -200,11 +200,13 @@ def yearly_spend(claims: DataFrame) -> DataFrame:
     )
 
 
-def approx_yearly_spend(claims: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_yearly_spend(claims: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Yearly spend with a HyperLogLog++ distinct claim count.
 
     The sketch keeps a fixed-size state per group, so the count costs the
-    same memory for a group of ten claims or ten billion.
+    same memory for a group of ten claims or ten billion. With the default
+    relative standard deviation of 2%, a count is off by more than 5% in
+    about one group in a hundred.
     """
     return (
         claims.groupBy(claim_year().alias("claim_year"), "claim_type")

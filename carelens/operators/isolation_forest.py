@@ -35,7 +35,7 @@ import sys
 
 from carelens.operators.features import standardize
 from carelens.operators.quantiles import approx_quantile, exact_quantile
-from carelens.session import materialize, ship_with_tasks
+from carelens.session import materialize, release, ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -250,9 +250,11 @@ def detect_anomalies(df: DataFrame, feature_cols, contamination: float = 0.03, s
     feature_cols = list(feature_cols)
     z_cols = [f"_z_{c}" for c in feature_cols]
     # the features are read by the statistics, the count, the sample and the scoring
-    with_z = materialize(standardize_keep(materialize(df), feature_cols, z_cols))
+    base = materialize(df)
+    with_z = materialize(standardize_keep(base, feature_cols, z_cols))
     model = fit_isolation_forest(with_z, z_cols, key_cols, n_trees, max_samples, seed)
     scored = materialize(score_anomalies(with_z, model, "_raw_score").drop(*z_cols))
+    release(with_z, base)
     return label_anomalies(scored, "_raw_score", contamination, approximate)
 
 

@@ -78,4 +78,13 @@ def materialize(df):
             spark.sparkContext.setCheckpointDir(folder)
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    return df.persist()
+    cached = df.persist()
+    cached.count()
+    return cached
+
+
+def release(*frames) -> None:
+    """Free cached copies made by :func:`materialize` once nothing lazy reads them."""
+    for df in frames:
+        if df.is_cached:
+            df.unpersist()
