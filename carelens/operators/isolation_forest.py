@@ -194,6 +194,8 @@ def label_anomalies(scored: DataFrame, score_col: str, contamination: float = 0.
     ``-score``: exact (linear interpolation) by default, or
     ``percentile_approx`` with ``approximate=True`` for very large inputs.
     """
+    if not 0 < contamination <= 0.5:
+        raise ValueError("contamination must be in (0, 0.5]")
     neg = (-F.col(score_col)).alias("_neg")
     values = scored.select(neg)
     q = (approx_quantile(values, "_neg", contamination) if approximate

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators import cleaning, collapse, union
 from carelens.plans import layer
+from carelens.sources.extracts import new_run_id
 
 CLEAN_VIEWS = (
     "vw_clean_inpatient",
@@ -41,9 +42,22 @@ def clean_layer_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     }
 
 
-def publish_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the eight clean views and report each view's row count."""
+def publish_clean_layer(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                        run_id: str | None = None) -> DataFrame:
+    """Create or replace the eight clean views and report each view's row count.
+
+    Without ``store_dir`` the views are lazy plans over the raw extracts,
+    recomputed by every query. With ``store_dir`` each view is first written
+    once as Parquet under ``<store_dir>/<view>/run_id=<run>`` and the view
+    reads the written table, so a day's reports share one collapse of the
+    raw lines instead of repeating it.
+    """
+    run_id = run_id or new_run_id()
     for name, df in clean_layer_frames(spark, data_dir).items():
+        if store_dir:
+            path = f"{store_dir.rstrip('/')}/{name}/run_id={run_id}"
+            df.write.mode("errorifexists").parquet(path)
+            df = spark.read.parquet(path)
         df.createOrReplaceTempView(name)
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("view_name"), "row_count") for name in CLEAN_VIEWS]

@@ -162,3 +162,11 @@ def test_export_keeps_header_when_no_claim_is_flagged(spark):
     assert text.strip() == "bene_id,clm_id,clm_pmt_amt,anomaly_score,anomaly_severity,risk_category"
     assert exports.read_export(df.schema, spark, paths["scored_claims"]).count() == 1
     assert exports.export_scored_claims(df.limit(0), folder()) is None
+
+
+def test_publish_to_a_store_reads_back_the_same_counts(spark, small_dir):
+    lazy = sorted(views.publish_clean_layer(spark, small_dir).collect())
+    stored = sorted(views.publish_clean_layer(spark, small_dir, store_dir=folder()).collect())
+    assert lazy == stored
+    plan = spark.table("vw_clean_inpatient")._jdf.queryExecution().executedPlan().toString()
+    assert "vw_clean_inpatient/run_id=" in plan
