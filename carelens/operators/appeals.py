@@ -52,21 +52,21 @@ def appeal_requests(flagged: DataFrame, claims: DataFrame, limit: int = 5) -> Da
     Each flagged row is matched to its claim on (bene_id, clm_id), a NULL
     beneficiary matching itself; the risk category stands in as the code.
     """
-    head = flagged.limit(limit).select("bene_id", "clm_id", "risk_category")
-    info = claims.select("bene_id", "clm_id", "prvdr_num", "clm_pmt_amt")
+    head = flagged.limit(limit).select("bene_id", "clm_id", "risk_category").alias("f")
+    info = claims.select("bene_id", "clm_id", "prvdr_num", "clm_pmt_amt").alias("c")
     joined = head.join(
-        info, head["bene_id"].eqNullSafe(info["bene_id"]) & (head["clm_id"] == info["clm_id"]))
-    provider = F.coalesce(info["prvdr_num"], F.lit(UNKNOWN_PROVIDER))
-    amount_text = F.format_number(info["clm_pmt_amt"].cast("decimal(18,2)"), 2)
+        info, F.col("f.bene_id").eqNullSafe(F.col("c.bene_id")) & (F.col("f.clm_id") == F.col("c.clm_id")))
+    provider = F.coalesce(F.col("c.prvdr_num"), F.lit(UNKNOWN_PROVIDER))
+    amount_text = F.format_number(F.col("c.clm_pmt_amt").cast("decimal(18,2)"), 2)
     return joined.select(
-        head["clm_id"].alias("claim_id"),
+        F.col("f.clm_id").alias("claim_id"),
         provider.alias("provider_id"),
-        head["risk_category"].alias("denial_code"),
-        info["clm_pmt_amt"].cast("double").alias("billed_amount"),
+        F.col("f.risk_category").alias("denial_code"),
+        F.col("c.clm_pmt_amt").cast("double").alias("billed_amount"),
         amount_text.alias("amount_text"),
         F.lit(SYSTEM_MESSAGE).alias("system_message"),
-        F.format_string(USER_TEMPLATE, head["clm_id"], provider, amount_text,
-                        head["risk_category"]).alias("user_message"),
+        F.format_string(USER_TEMPLATE, F.col("f.clm_id"), provider, amount_text,
+                        F.col("f.risk_category")).alias("user_message"),
     )
 
 

@@ -223,14 +223,10 @@ def state_yearly_spend(claims: DataFrame, snapshots: DataFrame) -> DataFrame:
     own start year. Snapshot copies are collapsed to one row per
     (bene_id, ref_year) before the join, so the join cannot fan out.
     """
-    states = snapshots.groupBy("bene_id", "ref_year").agg(F.max("state_code").alias("state_code"))
+    states = snapshots.groupBy("bene_id", F.col("ref_year").alias("_year")).agg(
+        F.max("state_code").alias("state_code"))
     dated = claims.withColumn("_year", F.year("clm_from_dt"))
-    joined = dated.join(
-        states,
-        (dated["bene_id"] == states["bene_id"]) & (dated["_year"] == states["ref_year"]),
-        "left",
-    ).select(dated["clm_id"], dated["clm_from_dt"], dated["clm_pmt_amt"], dated["claim_type"],
-             states["state_code"])
+    joined = dated.join(states, ["bene_id", "_year"], "left")
     return (
         joined.groupBy("state_code", claim_year().alias("claim_year"), "claim_type")
         .agg(F.count_distinct("clm_id").alias("total_claims"),
