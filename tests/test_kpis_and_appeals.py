@@ -3,6 +3,8 @@
 import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from carelens.operators import appeals, kpis, measures, trends
 
 CLAIMS = ("bene_id string, clm_id string, prvdr_num string, clm_from_dt date, clm_pmt_amt decimal(18,2), "
@@ -86,3 +88,12 @@ def test_requests_and_drafts_keep_failures(spark):
     drafts = {r["claim_id"]: r for r in appeals.draft_appeals(requests, FlakyClient).collect()}
     assert drafts["C1"]["error"] is None and drafts["C1"]["documentation"].startswith("Root cause")
     assert drafts["C2"]["documentation"] is None and "timeout" in drafts["C2"]["error"]
+
+
+def test_requests_from_flags_derived_from_the_same_claims(spark):
+    claim_rows = spark.createDataFrame([("B", "C1", "P1", Decimal("10.00")), ("B", "C3", None, Decimal("99.90"))],
+                                       "bene_id string, clm_id string, prvdr_num string, clm_pmt_amt decimal(18,2)")
+    flagged = claim_rows.select("bene_id", "clm_id", claim_rows["clm_pmt_amt"].cast("double").alias("s")) \
+        .withColumn("risk_category", F.lit("High Risk / Fraud Flag")).orderBy(F.desc("s"))
+    got = appeals.appeal_requests(flagged, claim_rows, 1).collect()
+    assert [(r["claim_id"], r["provider_id"], r["amount_text"]) for r in got] == [("C3", "UNKNOWN", "99.90")]
