@@ -16,6 +16,7 @@ def lines(spark, rows):
 
 
 def test_collapse_converts_before_max_and_counts_kept_lines(spark):
+    # made-up claim lines with deliberately dirty values
     rows = [
         ("B1", "C1", "1", "05-Mar-2019", "07-Mar-2019", " ", "9.00", "20", " A ", "2.0", "D1", "001", "01"),
         ("B1", "C1", "2", "05-Mar-2019", "2019-03-07", "P001", "100.00", "20", "", "2", "D1", "001", "01"),
@@ -53,6 +54,7 @@ def test_collapse_line_count_survives_repartitioning(spark):
 def test_clean_claim_lines_merges_dirt_and_is_idempotent(spark):
     schema = ("bene_id string, clm_id string, clm_from_dt string, clm_pmt_amt string, "
               "clm_tot_chrg_amt string, nch_prmry_pyr_clm_pd_amt string, hcpcs_cd string")
+    # made-up claim lines with deliberately dirty values
     rows = [
         ("B", "C", "05-Mar-2019", "100.00", "200", "0", "X1"),
         ("B", "C", "2019-03-05", " 100.00 ", "200.00", "NA", "X1"),   # same line after cleaning

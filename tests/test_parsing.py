@@ -1,4 +1,7 @@
-"""Parsing of raw extract text: null tokens, blanks, money, dates, counts, rounding."""
+"""Parsing of raw extract text: null tokens, blanks, money, dates, counts, rounding.
+
+All values below are made up for the tests, dirty on purpose.
+"""
 
 import datetime
 from decimal import Decimal
