@@ -170,3 +170,30 @@ def test_publish_to_a_store_reads_back_the_same_counts(spark, small_dir):
     assert lazy == stored
     plan = spark.table("vw_clean_inpatient")._jdf.queryExecution().executedPlan().toString()
     assert "vw_clean_inpatient/run_id=" in plan
+
+
+def test_merge_ignores_a_version_left_by_a_crash(spark):
+    df = raw_lines(spark)
+    table = os.path.join(folder(), "claims")
+    parts = list(enumerate(batches(df)))
+    upsert.merge_batches(spark, table, parts[:1])
+    # a crash after writing batch 1's version but before its commit marker
+    collapse.collapse_inpatient(parts[1][1]).write.parquet(os.path.join(table, "version=1-crashed"))
+    assert upsert.last_committed_batch(spark, table) == 0
+    upsert.merge_batches(spark, table, parts)
+    assert rows_of(upsert.current_table(spark, table)) == rows_of(collapse.collapse_inpatient(df))
+
+
+def test_batch_folder_ignores_half_written_attempts(spark):
+    from carelens.streaming import batch_folders
+
+    table = os.path.join(folder(), "partials")
+    one = spark.createDataFrame([("a", 1)], "k string, v int")
+    # a half-written attempt: files but no _SUCCESS marker
+    os.makedirs(os.path.join(table, "batch_id=0", "attempt=crashed"))
+    open(os.path.join(table, "batch_id=0", "attempt=crashed", "part-0.parquet"), "w").close()
+    batch_folders.write_batch(one, table, 0)
+    batch_folders.write_batch(one, table, 0)  # a replay of a committed batch writes nothing
+    batch_folders.write_batch(one, table, 1)
+    got = batch_folders.read_batches(spark, table)
+    assert sorted((r["k"], r["v"], r["batch_id"]) for r in got.collect()) == [("a", 1, 0), ("a", 1, 1)]
