@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.cleaning import clean_beneficiary_years, clean_claim_lines
-from carelens.sources.delimited import normalize_headers, write_table
+from carelens.sources.delimited import normalize_headers, read_claim_file, write_table
 from carelens.sources.tables import BENEFICIARY_TABLE, CLAIM_LINE_TABLES, read_table, table_exists
 
 EXTRACT_DATASETS = tuple(CLAIM_LINE_TABLES.values()) + (BENEFICIARY_TABLE,)
@@ -39,23 +39,44 @@ def _as_text(df: DataFrame) -> DataFrame:
 def clean_dataset(raw: DataFrame, dataset: str) -> DataFrame:
     """Clean one raw extract by its kind: beneficiary snapshots or claim lines."""
     df = normalize_headers(_as_text(raw))
-    return clean_beneficiary_years(df) if dataset == BENEFICIARY_TABLE else clean_claim_lines(df)
+    if dataset != BENEFICIARY_TABLE:
+        return clean_claim_lines(df)
+    year = [c for c in df.columns if c.lower() == "ref_year"]
+    if year:
+        df = df.withColumn(year[0], F.col(year[0]).try_cast("int"))
+    return clean_beneficiary_years(df)
+
+
+def _raw_present(raw_dir: str, dataset: str, source_format: str) -> bool:
+    if source_format == "parquet":
+        return table_exists(raw_dir, dataset)
+    return os.path.exists(f"{raw_dir.rstrip('/')}/{dataset}")
+
+
+def _read_raw(spark: SparkSession, raw_dir: str, dataset: str, source_format: str, sep: str) -> DataFrame:
+    if source_format == "parquet":
+        return read_table(spark, raw_dir, dataset)
+    return read_claim_file(spark, f"{raw_dir.rstrip('/')}/{dataset}", sep)
 
 
 def prepare_extracts(spark: SparkSession, raw_dir: str, out_dir: str, run_id: str | None = None,
-                     fmt: str = "parquet", datasets=EXTRACT_DATASETS, parallel: int = 4) -> DataFrame:
+                     fmt: str = "parquet", datasets=EXTRACT_DATASETS, parallel: int = 4,
+                     source_format: str = "parquet", sep: str = "|") -> DataFrame:
     """Clean each raw extract present in ``raw_dir`` and write it under ``out_dir``.
 
-    Returns the manifest: ``dataset, rows_in, rows_out``. An absent dataset
-    is skipped and has no manifest row. ``rows_out`` is counted from the
-    written table. Up to ``parallel`` datasets are written at once, as
-    concurrent Spark jobs, so small extracts do not leave the cluster idle.
+    Raw extracts are Parquet tables (``<dataset>.parquet``) or, with
+    ``source_format="delimited"``, headed delimited files in a folder per
+    dataset (``<dataset>/``). Returns the manifest: ``dataset, rows_in,
+    rows_out``. An absent dataset is skipped and has no manifest row.
+    ``rows_out`` is counted from the written table. Up to ``parallel``
+    datasets are written at once, as concurrent Spark jobs, so small
+    extracts do not leave the cluster idle.
     """
     run_id = run_id or new_run_id()
-    present = [d for d in datasets if table_exists(raw_dir, d)]
+    present = [d for d in datasets if _raw_present(raw_dir, d, source_format)]
 
     def prepare(dataset: str):
-        raw = read_table(spark, raw_dir, dataset)
+        raw = _read_raw(spark, raw_dir, dataset, source_format, sep)
         target = clean_table_path(out_dir, dataset, run_id)
         write_table(clean_dataset(raw, dataset), target, fmt)
         return dataset, raw.count(), spark.read.format(fmt).load(target).count()

@@ -197,3 +197,20 @@ def test_batch_folder_ignores_half_written_attempts(spark):
     batch_folders.write_batch(one, table, 1)
     got = batch_folders.read_batches(spark, table)
     assert sorted((r["k"], r["v"], r["batch_id"]) for r in got.collect()) == [("a", 1, 0), ("a", 1, 1)]
+
+
+def test_prepare_extracts_from_delimited_files(spark, small_dir):
+    raw = os.path.join(folder(), "raw")
+    for name in ("snf_lines", "beneficiary_years"):
+        table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        delimited.write_table(table.select(*[F.col(c).cast("string") for c in table.columns]),
+                              os.path.join(raw, name), fmt="csv", sep="|")
+    out = folder()
+    from_files = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in
+                  extracts.prepare_extracts(spark, raw, out, source_format="delimited").collect()}
+    from_tables = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in
+                   extracts.prepare_extracts(spark, small_dir, folder(),
+                                             datasets=("snf_lines", "beneficiary_years")).collect()}
+    assert from_files == from_tables
+    snapshots = extracts.read_clean_table(spark, out, "beneficiary_years")
+    assert dict(snapshots.dtypes)["REF_YEAR"] == "int"
