@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.operators import measures
-from carelens.session import ship_with_tasks
+from carelens.session import materialize, ship_with_tasks
 from carelens.operators.collapse import INPATIENT_CLAIMS_SQL
 from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
 
@@ -59,8 +59,9 @@ def provider_payment_volume(claims: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def _positive_payments(claims: DataFrame) -> DataFrame:
-    return claims.filter(F.col("clm_pmt_amt") > 0).select(
-        F.col("clm_pmt_amt").cast("double").alias("x"))
+    """Positive payments as one double column, materialized: the range and the bins both read it."""
+    return materialize(claims.filter(F.col("clm_pmt_amt") > 0).select(
+        F.col("clm_pmt_amt").cast("double").alias("x")))
 
 
 def _range(values: DataFrame):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from carelens.functions import measures as m
 
-from carelens.operators import kpis, measures, trends
+from carelens.operators import kpis, measures, trends, union
 from carelens.plans import layer
+from carelens.session import materialize
 
 
 def measure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def payment_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.generate_chart_tables(layer.institutional(spark, data_dir))
+    """The four chart tables; the institutional claims are collapsed once for all of them."""
+    return trends.generate_chart_tables(materialize(layer.institutional(spark, data_dir)))
 
 
 def institutional_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +87,14 @@ def complexity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str, flagged: DataFrame | None = None) -> DataFrame:
-    return kpis.executive_kpis(layer.institutional(spark, data_dir),
-                               layer.claims(spark, data_dir, "inpatient"),
-                               layer.claims(spark, data_dir, "hha"), flagged)
+    """Dashboard headline. Inpatient and HHA claims feed the totals, the denial
+    exposure and the complexity fallback; each is collapsed once and
+    materialized rather than collapsed from the raw lines for every part."""
+    claims = layer.claims_by_setting(spark, data_dir, union.INSTITUTIONAL_SETTINGS)
+    for setting in ("inpatient", "hha"):
+        claims[setting] = materialize(claims[setting].select(*union.INSTITUTIONAL_COLUMNS))
+    return kpis.executive_kpis(union.institutional_claims(claims), claims["inpatient"], claims["hha"],
+                               flagged)
 
 
 def measure_report_by_denial_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.operators import journeys
+from carelens.operators import journeys, union
 from carelens.plans import layer
+from carelens.session import materialize
 
 # Facility the drill-through opens on by default: the largest inpatient facility.
 DEFAULT_DRILL_PROVIDER = "Q40117"
@@ -33,10 +34,20 @@ def provider_drillthrough(spark: SparkSession, data_dir: str,
 
 
 def beneficiary_care_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    inpatient = layer.claims(spark, data_dir, "inpatient")
+    """Per-beneficiary care summary.
+
+    Inpatient claims feed three parts (the cost ledger, admissions and
+    transfers); they are collapsed once and materialized, instead of being
+    collapsed from the raw lines three times.
+    """
+    claims = layer.claims_by_setting(spark, data_dir)
+    inpatient = materialize(claims["inpatient"].select(*union.INSTITUTIONAL_COLUMNS, "clm_thru_dt"))
+    claims = {**claims, "inpatient": inpatient}
+    ledger = union.cost_ledger(union.institutional_claims(claims), claims["dme"],
+                               layer.drug_events(spark, data_dir))
     return journeys.beneficiary_care_summary(
-        layer.cost_ledger(spark, data_dir),
+        ledger,
         inpatient,
-        journeys.post_acute_transfers(inpatient, layer.claims(spark, data_dir, "snf")),
+        journeys.post_acute_transfers(inpatient, claims["snf"]),
         layer.latest_snapshot(spark, data_dir),
     )
