@@ -17,7 +17,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.cleaning import clean_beneficiary_years, clean_claim_lines
+from carelens.functions import duckdb_sql as sq
+from carelens.operators.cleaning import (
+    CLAIM_LINE_COLUMNS,
+    CLEAN_BENEFICIARY_YEARS_SQL,
+    clean_beneficiary_years,
+    clean_claim_lines,
+    clean_line_columns_sql,
+)
 from carelens.sources.delimited import normalize_headers, read_claim_file, write_table
 from carelens.sources.tables import BENEFICIARY_TABLE, CLAIM_LINE_TABLES, read_table, table_exists
 
@@ -97,3 +104,14 @@ def read_clean_table(spark: SparkSession, out_dir: str, dataset: str, fmt: str =
     if not runs:
         raise FileNotFoundError(base)
     return spark.read.format(fmt).load(f"{base}/{runs[-1]}")
+
+
+# SQL statement of the manifest over the raw tables (rows in, distinct cleaned rows out), used to check it.
+PREPARE_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{table}' AS dataset, (SELECT CAST(count(*) AS BIGINT) FROM {table}) AS rows_in, "
+     f"(SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {', '.join(clean_line_columns_sql(cols))} "
+     f"FROM {table} WHERE {sq.null_token('clm_id')} IS NOT NULL)) AS rows_out"
+     for table, cols in CLAIM_LINE_COLUMNS.items()]
+    + [f"SELECT '{BENEFICIARY_TABLE}', (SELECT CAST(count(*) AS BIGINT) FROM {BENEFICIARY_TABLE}), "
+       f"(SELECT CAST(count(*) AS BIGINT) FROM ({CLEAN_BENEFICIARY_YEARS_SQL}))"]
+)

@@ -214,3 +214,9 @@ def test_prepare_extracts_from_delimited_files(spark, small_dir):
     assert from_files == from_tables
     snapshots = extracts.read_clean_table(spark, out, "beneficiary_years")
     assert dict(snapshots.dtypes)["REF_YEAR"] == "int"
+
+
+def test_prepare_extracts_manifest_matches_sql(spark, odd_dir):
+    from tests.oracle import assert_matches
+
+    assert_matches(extracts.prepare_extracts(spark, odd_dir, folder()), odd_dir, extracts.PREPARE_EXTRACTS_SQL)
