@@ -86,6 +86,7 @@ def standardize(df: DataFrame, columns, names) -> DataFrame:
     a broadcast of that single row.
     """
     others = [c for c in df.columns if c not in columns]
+    # the other columns are referenced so both sides of the join share one input plan
     stats = kept(df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)],
                         *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(columns)],
                         *keep_columns(*others)))
@@ -95,8 +96,7 @@ def standardize(df: DataFrame, columns, names) -> DataFrame:
         .otherwise((F.col(c) - F.col(f"_m{i}")) / F.col(f"_s{i}")).alias(name)
         for i, (c, name) in enumerate(zip(columns, names))
     ]
-    keep = [c for c in df.columns if c not in columns]
-    return joined.select(*keep, *zs)
+    return joined.select(*others, *zs)
 
 
 def standardize_features(features: DataFrame) -> DataFrame:
