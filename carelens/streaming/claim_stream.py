@@ -12,13 +12,15 @@ the RocksDB state store provider (set when the session has none).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from carelens.operators.collapse import CLAIM_COLUMNS, CLAIM_KEY, claim_aggregates, claim_lines
-from carelens.streaming import batch_folders
+from carelens.streaming import batch_folders, fs
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,12 +54,52 @@ def start_claim_collapse(spark: SparkSession, source_dir: str, raw_schema: Struc
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    base = table_dir.rstrip("/")
+    done = []
+    for name in fs.list_names(spark, base):
+        if name.startswith("snapshot_batch=") and fs.exists(spark, f"{base}/{name}/_SUCCESS"):
+            done.append((int(name.split("=", 1)[1].split("-")[0]), f"{base}/{name}"))
+    return max(done) if done else None
+
+
 def current_claims(spark: SparkSession, table_dir: str, setting: str = "inpatient") -> DataFrame:
-    """Newest version of every claim written by the stream."""
+    """Newest version of every claim written by the stream.
+
+    Reads the newest compacted snapshot (if any) and the batch folders
+    written after it, and keeps each claim's version from the latest batch.
+    """
     columns = [name for name, _ in CLAIM_COLUMNS[setting]] + ["line_item_count"]
     versions = batch_folders.read_batches(spark, table_dir)
+    snapshot = _latest_snapshot(spark, table_dir)
+    if snapshot is not None:
+        snap_id, path = snapshot
+        base = spark.read.parquet(path).withColumn("batch_id", F.lit(snap_id).cast("long"))
+        later = versions.filter(F.col("batch_id") > snap_id) if versions is not None else None
+        versions = base if later is None else base.unionByName(later.select(*base.columns))
     if versions is None:
         raise FileNotFoundError(f"no committed batches under {table_dir}")
     latest = versions.groupBy(*CLAIM_KEY).agg(
         F.max_by(F.struct(*columns), "batch_id").alias("v"))
     return latest.select(*CLAIM_KEY, *[F.col(f"v.{c}").alias(c) for c in columns])
+
+
+def compact_claims(spark: SparkSession, table_dir: str, setting: str = "inpatient") -> int | None:
+    """Write the current claim table as a snapshot, so later reads skip older batch folders.
+
+    The snapshot is named after the newest batch it contains; readers use
+    it only once its ``_SUCCESS`` marker exists. Nothing is deleted: older
+    batch folders stay until an operator removes them. Returns the batch id
+    of the snapshot, or ``None`` when there is nothing to compact.
+    """
+    batches = batch_folders.committed_paths(spark, table_dir)
+    if not batches:
+        return None
+    last = max(int(p.rstrip("/").split("/")[-2][len("batch_id="):]) for p in batches)
+    snapshot = _latest_snapshot(spark, table_dir)
+    if snapshot is not None and snapshot[0] >= last:
+        return snapshot[0]
+    target = f"{table_dir.rstrip('/')}/snapshot_batch={last}-{uuid.uuid4().hex[:8]}"
+    current = current_claims(spark, table_dir, setting)
+    current.write.mode("errorifexists").parquet(target)
+    return last

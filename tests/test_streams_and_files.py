@@ -62,10 +62,15 @@ def test_stream_collapse_equals_batch_collapse_after_restart(spark):
         p.coalesce(1).write.mode("append").parquet(landing)
     args = (landing, df.schema, os.path.join(work, "ckpt"), os.path.join(work, "claims"))
     claim_stream.start_claim_collapse(spark, *args, max_files_per_trigger=1).awaitTermination()
+    # compact between the runs, so the final read combines a snapshot with later batches
+    assert claim_stream.compact_claims(spark, args[3]) == 1
     for p in parts[2:]:
         p.coalesce(1).write.mode("append").parquet(landing)
     claim_stream.start_claim_collapse(spark, *args, max_files_per_trigger=1).awaitTermination()
     assert rows_of(claim_stream.current_claims(spark, args[3])) == rows_of(collapse.collapse_inpatient(df))
+    # compaction writes a snapshot; reads combine it with later batches and give the same table
+    assert claim_stream.compact_claims(spark, args[3]) is not None
+    assert rows_of(claim_stream.current_claims(spark, args[3])) == rows_of(collapse.collapse_inpatient(df))
 
 
 def test_weekly_intake_counts_by_load_week(spark):
