@@ -98,7 +98,10 @@ def cleaning_audit(raw_lines: dict[str, DataFrame]) -> DataFrame:
             *negatives,
         )
         out = clean_claim_lines(lines).agg(F.count(F.lit(1)).alias("rows_out"))
-        parts.append(raw.join(F.broadcast(out), how="inner").select(
+        # two one-row aggregates folded into one row
+        both = raw.unionByName(out, allowMissingColumns=True)
+        both = both.agg(*[F.max(c).alias(c) for c in both.columns])
+        parts.append(both.select(
             F.lit(name).alias("dataset"),
             "rows_in",
             F.col("missing_claim_id").cast("bigint").alias("missing_claim_id"),

@@ -82,21 +82,20 @@ def claim_features(deviations: DataFrame) -> DataFrame:
 def standardize(df: DataFrame, columns, names) -> DataFrame:
     """Z-scores with the population deviation; a constant column gives 0.
 
-    The means and deviations are one aggregate row joined to every row by
-    a broadcast of that single row.
+    The means and deviations are one aggregate row, read by the driver and
+    applied as literals.
     """
     others = [c for c in df.columns if c not in columns]
-    # the other columns are referenced so both sides of the join share one input plan
-    stats = kept(df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)],
-                        *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(columns)],
-                        *keep_columns(*others)))
-    joined = df.join(F.broadcast(stats), how="inner")
-    zs = [
-        F.when(F.col(f"_s{i}") == 0, F.lit(0.0))
-        .otherwise((F.col(c) - F.col(f"_m{i}")) / F.col(f"_s{i}")).alias(name)
-        for i, (c, name) in enumerate(zip(columns, names))
-    ]
-    return joined.select(*others, *zs)
+    stats = df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)],
+                   *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(columns)]).first()
+    zs = []
+    for i, (c, name) in enumerate(zip(columns, names)):
+        mean, sd = stats[f"_m{i}"], stats[f"_s{i}"]
+        if sd == 0:
+            zs.append(F.lit(0.0).alias(name))
+        else:
+            zs.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).cast("double").alias(name))
+    return df.select(*others, *zs)
 
 
 def standardize_features(features: DataFrame) -> DataFrame:

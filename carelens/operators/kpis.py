@@ -8,10 +8,11 @@ so no data-dependent branching happens on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.reuse import keep_columns, kept
 
 from carelens.operators.collapse import HHA_CLAIMS_SQL, INPATIENT_CLAIMS_SQL
 from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
@@ -48,31 +49,50 @@ def flagged_exposure(flagged: DataFrame) -> DataFrame:
 def complexity_exposure(inpatient: DataFrame, hha: DataFrame, factor: float = 5.0) -> DataFrame:
     """Payments and count of pooled inpatient and HHA claims above ``factor`` x the pooled mean lines.
 
-    The pooled mean is a one-row aggregate joined to every claim by a
-    broadcast, so the filter runs map-side in a single pass.
+    The pooled mean is one number, read by the driver and applied as a
+    literal, so the filter runs map-side in a single pass.
     """
     pool = inpatient.select("clm_pmt_amt", "line_item_count").unionByName(
         hha.select("clm_pmt_amt", "line_item_count"))
-    # payments are referenced so both sides share one collapse of each setting
-    mean = kept(pool.agg(*keep_columns("clm_pmt_amt"), F.avg("line_item_count").alias("_mean_lines")))
-    complex_rows = pool.join(F.broadcast(mean), how="inner").filter(
-        F.col("line_item_count") > F.col("_mean_lines") * F.lit(factor))
-    return _exposure(complex_rows)
+    mean = pool.agg(F.avg("line_item_count")).first()[0]
+    if mean is None:
+        return _exposure(pool.limit(0))
+    return _exposure(pool.filter(F.col("line_item_count") > F.lit(mean) * F.lit(factor)))
 
 
 def executive_kpis(institutional: DataFrame, inpatient: DataFrame, hha: DataFrame,
                    flagged: DataFrame | None = None) -> DataFrame:
-    """Headline row: billed, collected, revenue at risk, its count, rate and source."""
-    totals = institutional_totals(institutional).select("total_billed")
-    denial = denial_exposure(inpatient).select(
-        F.col("revenue_at_risk").alias("d_amt"), F.col("risk_claim_count").alias("d_cnt"))
+    """Headline row: billed, collected, revenue at risk, its count, rate and source.
+
+    The three one-row aggregates (totals, denial exposure, the fallback) are
+    stacked as tagged rows and folded into one row by a single aggregate;
+    the choice of risk source is an expression on that row.
+    """
     fallback_name = "flagged" if flagged is not None else "complexity"
-    fallback_rows = (flagged_exposure(flagged) if flagged is not None
-                     else complexity_exposure(inpatient, hha))
-    fallback = fallback_rows.select(
-        F.col("revenue_at_risk").alias("f_amt"), F.col("risk_claim_count").alias("f_cnt"))
-    # three one-row aggregates side by side
-    row = totals.join(F.broadcast(denial), how="inner").join(F.broadcast(fallback), how="inner")
+    fallback = flagged_exposure(flagged) if flagged is not None else complexity_exposure(inpatient, hha)
+    parts = [
+        institutional_totals(institutional).select(
+            F.lit("billed").alias("_part"), F.col("total_billed").alias("_amt"),
+            F.col("total_claims").alias("_cnt")),
+        denial_exposure(inpatient).select(
+            F.lit("denials").alias("_part"), F.col("revenue_at_risk").alias("_amt"),
+            F.col("risk_claim_count").alias("_cnt")),
+        fallback.select(
+            F.lit("fallback").alias("_part"), F.col("revenue_at_risk").alias("_amt"),
+            F.col("risk_claim_count").alias("_cnt")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b), parts)
+
+    def pick(part: str, col: str):
+        return F.max(F.when(F.col("_part") == part, F.col(col)))
+
+    row = stacked.agg(
+        pick("billed", "_amt").alias("total_billed"),
+        pick("denials", "_amt").alias("d_amt"),
+        pick("denials", "_cnt").alias("d_cnt"),
+        pick("fallback", "_amt").alias("f_amt"),
+        pick("fallback", "_cnt").alias("f_cnt"),
+    )
     use_denials = F.col("d_amt") != 0
     risk = F.when(use_denials, F.col("d_amt")).otherwise(F.col("f_amt"))
     billed = F.col("total_billed")
