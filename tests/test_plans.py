@@ -36,3 +36,12 @@ def test_no_row_at_a_time_python(spark, small_dir):
 def test_provider_features_avoid_provider_windows(spark, small_dir):
     text = plan_text(anomaly.provider_payment_deviation(spark, small_dir))
     assert "Window" not in text
+
+
+def test_no_job_plans_a_nested_loop_or_row_python(spark, small_dir):
+    from carelens.jobs import JOBS
+
+    for name, job in JOBS.items():
+        text = plan_text(job(spark, small_dir))
+        for operator in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython"):
+            assert operator not in text, (name, operator)
