@@ -66,3 +66,41 @@ def test_flagged_share_and_monotone_severity(spark, small_dir):
     assert 0.02 <= flagged / len(scored) <= 0.04
     assert len({(r["bene_id"], r["clm_id"]) for r in scored}) == len(scored)
     assert len(scored) == anomaly.claim_features(spark, small_dir).count()
+
+
+def test_approximate_claim_counts_stay_close_to_exact(spark, small_dir):
+    exact = {(r["claim_year"], r["claim_type"]): r for r in reports.yearly_spend(spark, small_dir).collect()}
+    approx = {(r["claim_year"], r["claim_type"]): r for r in reports.approx_yearly_spend(spark, small_dir).collect()}
+    assert exact.keys() == approx.keys()
+    close = sum(1 for k in exact
+                if abs(approx[k]["total_claims_approx"] - exact[k]["total_claims"]) <= 0.05 * exact[k]["total_claims"])
+    assert close >= 0.95 * len(exact)
+    assert all(approx[k]["total_payment"] == exact[k]["total_payment"] for k in exact)
+
+
+def test_chart_tables_hold_each_chart(spark, small_dir):
+    charts = dashboard.generate_chart_tables(spark, small_dir).collect()
+    by_chart = {}
+    for r in charts:
+        by_chart.setdefault(r["chart"], []).append(r)
+    assert len(by_chart["payment_distribution"]) == 40
+    assert len(by_chart["denial_breakdown"]) == dashboard.denial_frequency(spark, small_dir).count()
+    top = {r["provider_id"]: r["total_payment"] for r in dashboard.provider_payment_volume(spark, small_dir).collect()}
+    assert {r["label"]: r["value"] for r in by_chart["top_providers"]} == top
+    months = dashboard.monthly_claim_volume(spark, small_dir).count()
+    assert len(by_chart["monthly_trend"]) == months
+
+
+def test_scored_export_reads_back(spark, small_dir):
+    import tempfile
+
+    from carelens.sources import delimited, exports
+
+    scored = anomaly.detect_anomalies(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="carelens-test-")
+    paths = exports.export_scored_claims(scored, out)
+    back = delimited.read_scored_claims(spark, paths["scored_claims"])
+    assert back.columns == [c.upper() for c in scored.columns]
+    want = {r["clm_id"]: r["clm_pmt_amt"] for r in scored.collect()}
+    got = {r["CLM_ID"]: float(r["CLM_PMT_AMT"]) for r in back.collect()}
+    assert got == want
