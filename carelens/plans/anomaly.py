@@ -16,18 +16,22 @@ MAX_SAMPLES = 256
 
 
 def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inpatient claims flagged when their provider has fewer than three claims."""
     return features.provider_history(layer.claims(spark, data_dir, "inpatient"))
 
 
 def provider_payment_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inpatient claim's payment minus its provider's mean payment."""
     return features.provider_payment_deviation(layer.claims(spark, data_dir, "inpatient"))
 
 
 def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four anomaly features, for claims where all four are known."""
     return features.claim_features(provider_payment_deviation(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of the four anomaly features."""
     return features.standardize_features(claim_features(spark, data_dir))
 
 
@@ -45,6 +49,7 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation score of every feature-complete inpatient claim."""
     z = _model_inputs(spark, data_dir)
     model = iforest.fit_isolation_forest(z, features.Z_NAMES, n_trees=N_TREES,
                                          max_samples=MAX_SAMPLES, seed=SEED)
@@ -52,9 +57,11 @@ def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features, forest, scores and labels at 3% contamination for every claim."""
     return iforest.detect_anomalies(claim_features(spark, data_dir), features.FEATURES,
                                     CONTAMINATION, SEED, N_TREES, MAX_SAMPLES)
 
 
 def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts describing the feature preparation."""
     return audits.feature_audit(provider_payment_deviation(spark, data_dir))

@@ -13,16 +13,19 @@ DEFAULT_DRILL_PROVIDER = "Q40117"
 
 
 def admissions_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty beneficiaries with the most admissions, with sex and inpatient cost."""
     return journeys.admissions_by_patient(layer.claims(spark, data_dir, "inpatient"),
                                           layer.latest_snapshot(spark, data_dir))
 
 
 def post_acute_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inpatient stay followed within 30 days by a SNF claim of the same beneficiary."""
     return journeys.post_acute_transfers(layer.claims(spark, data_dir, "inpatient"),
                                          layer.claims(spark, data_dir, "snf"))
 
 
 def denied_claim_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty highest-paid denied inpatient claims with sex and age."""
     return journeys.denied_claim_details(layer.claims(spark, data_dir, "inpatient"),
                                          layer.latest_snapshot(spark, data_dir))
 

@@ -69,5 +69,6 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cost row per institutional claim, equipment claim and drug event, tagged by source."""
     return _shared(spark, ("ledger", data_dir), lambda: union.cost_ledger(
         institutional(spark, data_dir), claims(spark, data_dir, "dme"), drug_events(spark, data_dir)))
