@@ -22,7 +22,7 @@ from carelens.functions.reuse import keep_columns, kept
 from carelens.operators import collapse
 from carelens.operators.cleaning import CLEAN_DRUG_EVENTS_SQL
 from carelens.operators.collapse import SETTING_LABELS
-from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
+from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL, left_join_beneficiary
 
 
 def top_providers(institutional: DataFrame, limit: int = 10) -> DataFrame:
@@ -226,7 +226,7 @@ def state_yearly_spend(claims: DataFrame, snapshots: DataFrame) -> DataFrame:
     states = snapshots.groupBy("bene_id", F.col("ref_year").alias("_year")).agg(
         F.max("state_code").alias("state_code"))
     dated = claims.withColumn("_year", F.year("clm_from_dt"))
-    joined = dated.join(states, ["bene_id", "_year"], "left")
+    joined = left_join_beneficiary(dated, states, ("bene_id", "_year"))
     return (
         joined.groupBy("state_code", claim_year().alias("claim_year"), "claim_type")
         .agg(F.count_distinct("clm_id").alias("total_claims"),

@@ -17,7 +17,7 @@ from carelens.functions.money import round_half_away
 from carelens.functions import duckdb_sql as sq
 from carelens.operators import finance
 from carelens.operators.collapse import INPATIENT_CLAIMS_SQL, SNF_CLAIMS_SQL
-from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
+from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL, left_join_beneficiary
 
 TRANSFER_WINDOW_DAYS = 30
 # Width in days of the time buckets that split a beneficiary's claims for
@@ -109,8 +109,9 @@ def denied_claim_details(inpatient: DataFrame, latest: DataFrame, limit: int = 5
 def provider_drillthrough(institutional: DataFrame, latest: DataFrame, provider: str) -> DataFrame:
     """Claim records of one provider with the beneficiary's latest demographics."""
     claims = institutional.filter(F.col("prvdr_num") == F.lit(provider))
-    return claims.join(latest.select("bene_id", "state_code", "sex_ident_cd", "age"), "bene_id", "left") \
-        .select(*institutional.columns, "state_code", "sex_ident_cd", "age")
+    demographics = latest.select("bene_id", "state_code", "sex_ident_cd", "age")
+    return left_join_beneficiary(claims, demographics).select(
+        *institutional.columns, "state_code", "sex_ident_cd", "age")
 
 
 def beneficiary_care_summary(ledger: DataFrame, inpatient: DataFrame, transfers: DataFrame,

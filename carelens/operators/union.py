@@ -69,6 +69,19 @@ def beneficiary_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def left_join_beneficiary(claims: DataFrame, beneficiaries: DataFrame, keys=("bene_id",)) -> DataFrame:
+    """Left join of claims to beneficiary rows, with claims lacking a ``bene_id`` kept aside.
+
+    A NULL key never matches, and hashing sends every NULL to one shuffle
+    partition; those claims skip the join and come back with NULL
+    beneficiary columns, so a large share of unidentified claims cannot
+    pile up in one task.
+    """
+    known = claims.filter(F.col("bene_id").isNotNull()).join(beneficiaries, list(keys), "left")
+    unknown = claims.filter(F.col("bene_id").isNull())
+    return known.unionByName(unknown, allowMissingColumns=True)
+
+
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """Each beneficiary's row with the largest ``ref_year``.
 

@@ -44,3 +44,10 @@ def test_latest_snapshot_takes_largest_year_and_parses_age(spark):
     got = {r["bene_id"]: r for r in union.latest_snapshot(df).collect()}
     assert got["B1"]["ref_year"] == 2021 and got["B1"]["state_code"] == "05" and got["B1"]["age"] == 72
     assert got["B2"]["age"] is None
+
+
+def test_left_join_keeps_unidentified_claims_aside(spark):
+    claims = spark.createDataFrame([("B1", "C1"), (None, "C2"), ("B9", "C3")], "bene_id string, clm_id string")
+    benes = spark.createDataFrame([("B1", "05")], "bene_id string, state_code string")
+    got = sorted((r["clm_id"], r["state_code"]) for r in union.left_join_beneficiary(claims, benes).collect())
+    assert got == [("C1", "05"), ("C2", None), ("C3", None)]
