@@ -26,13 +26,26 @@ TRANSFER_WINDOW_DAYS = 30
 _BUCKET_DAYS = TRANSFER_WINDOW_DAYS + 1
 
 
-def admissions_by_patient(inpatient: DataFrame, latest: DataFrame, limit: int = 20) -> DataFrame:
-    """Beneficiaries with the most inpatient admissions, with sex and total cost."""
-    per_bene = inpatient.groupBy("bene_id").agg(
-        F.count(F.lit(1)).alias("total_hospital_admissions"),
-        F.sum("clm_pmt_amt").alias("_cost"),
-    )
-    joined = per_bene.join(latest, "bene_id")
+def admissions_by_patient(inpatient: DataFrame, latest: DataFrame, limit: int = 20,
+                          all_snapshots: DataFrame | None = None) -> DataFrame:
+    """Beneficiaries with the most inpatient admissions, with sex and total cost.
+
+    Claims join each beneficiary's latest snapshot, so each claim counts
+    once. Passing ``all_snapshots`` instead joins every yearly row, which
+    repeats each claim once per year on file; it reproduces the literal
+    yearly-join figures and exists to show that inflation, not to report.
+    """
+    if all_snapshots is not None:
+        joined_claims = inpatient.join(all_snapshots.select("bene_id", "sex_ident_cd"), "bene_id")
+        per_bene = joined_claims.groupBy("bene_id", "sex_ident_cd").agg(
+            F.count(F.lit(1)).alias("total_hospital_admissions"), F.sum("clm_pmt_amt").alias("_cost"))
+        joined = per_bene
+    else:
+        per_bene = inpatient.groupBy("bene_id").agg(
+            F.count(F.lit(1)).alias("total_hospital_admissions"),
+            F.sum("clm_pmt_amt").alias("_cost"),
+        )
+        joined = per_bene.join(latest, "bene_id")
     return (
         joined.select(
             F.col("bene_id").alias("patient_id"),
@@ -40,7 +53,7 @@ def admissions_by_patient(inpatient: DataFrame, latest: DataFrame, limit: int =
             "total_hospital_admissions",
             round_half_away(F.col("_cost")).alias("total_cost_of_care"),
         )
-        .orderBy(F.desc("total_hospital_admissions"), F.asc("patient_id"))
+        .orderBy(F.desc("total_hospital_admissions"), F.asc("patient_id"), F.asc_nulls_last("gender"))
         .limit(limit)
     )
 

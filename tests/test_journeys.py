@@ -51,3 +51,20 @@ def test_left_join_keeps_unidentified_claims_aside(spark):
     benes = spark.createDataFrame([("B1", "05")], "bene_id string, state_code string")
     got = sorted((r["clm_id"], r["state_code"]) for r in union.left_join_beneficiary(claims, benes).collect())
     assert got == [("C1", "05"), ("C2", None), ("C3", None)]
+
+
+def test_yearly_join_inflates_admissions_and_latest_does_not(spark):
+    from decimal import Decimal
+
+    from carelens.operators import journeys as j
+
+    claims = spark.createDataFrame([("B1", "C1", Decimal("10.00")), ("B1", "C2", Decimal("5.00"))],
+                                   "bene_id string, clm_id string, clm_pmt_amt decimal(18,2)")
+    years = spark.createDataFrame([("B1", 2019, "01", "70", "1"), ("B1", 2020, "01", "71", "1"),
+                                   ("B1", 2021, "01", "72", "1")],
+                                  "bene_id string, ref_year int, state_code string, age_at_end_ref_yr string, "
+                                  "sex_ident_cd string")
+    latest = j.admissions_by_patient(claims, union.latest_snapshot(years)).first()
+    assert (latest["total_hospital_admissions"], latest["total_cost_of_care"]) == (2, 15.0)
+    literal = j.admissions_by_patient(claims, None, all_snapshots=years).first()
+    assert (literal["total_hospital_admissions"], literal["total_cost_of_care"]) == (6, 45.0)
