@@ -104,3 +104,18 @@ def test_scored_export_reads_back(spark, small_dir):
     want = {r["clm_id"]: r["clm_pmt_amt"] for r in scored.collect()}
     got = {r["CLM_ID"]: float(r["CLM_PMT_AMT"]) for r in back.collect()}
     assert got == want
+
+
+def test_reports_do_not_change_under_repartitioning(spark, odd_dir):
+    from carelens.operators import finance, journeys, measures
+    from carelens.plans import layer
+
+    institutional = layer.institutional(spark, odd_dir)
+    shuffled = institutional.repartition(11)
+    for op in (finance.top_providers, finance.payment_by_claim_type, measures.provider_risk_rank,
+               measures.monthly_denial_trend):
+        assert sorted(op(institutional).collect(), key=str) == sorted(op(shuffled).collect(), key=str), op.__name__
+    inpatient, snf = layer.claims(spark, odd_dir, "inpatient"), layer.claims(spark, odd_dir, "snf")
+    a = journeys.post_acute_transfers(inpatient, snf).collect()
+    b = journeys.post_acute_transfers(inpatient.repartition(3), snf.repartition(5)).collect()
+    assert sorted(a, key=str) == sorted(b, key=str)
