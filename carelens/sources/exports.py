@@ -35,3 +35,15 @@ def read_export(scored_schema, spark, path: str, fmt: str = "csv") -> DataFrame:
     if fmt == "csv":
         return reader.option("header", True).csv(path)
     return reader.format(fmt).load(path)
+
+
+def draft_appeals_once(requests: DataFrame, client_factory, out_path: str, max_partitions: int = 4) -> DataFrame:
+    """Draft appeals, write the drafts once to a new folder and return them read back.
+
+    Every later read uses the written drafts, so model calls happen in one
+    job only (plus the retries of failed tasks), never again per action.
+    """
+    from carelens.operators.appeals import draft_appeals
+
+    write_table(draft_appeals(requests, client_factory, max_partitions), out_path)
+    return requests.sparkSession.read.parquet(out_path)

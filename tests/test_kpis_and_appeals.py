@@ -97,3 +97,25 @@ def test_requests_from_flags_derived_from_the_same_claims(spark):
         .withColumn("risk_category", F.lit("High Risk / Fraud Flag")).orderBy(F.desc("s"))
     got = appeals.appeal_requests(flagged, claim_rows, 1).collect()
     assert [(r["claim_id"], r["provider_id"], r["amount_text"]) for r in got] == [("C3", "UNKNOWN", "99.90")]
+
+
+class CountingClient:
+    """Made up for this test: a fixed reply for every request."""
+
+    def complete(self, system_message, user_message):
+        return "Root cause analysis: x\nAppeal letter: y"
+
+
+def test_drafts_are_written_once_and_reread(spark):
+    import os
+    import tempfile
+
+    from carelens.sources.exports import draft_appeals_once
+
+    requests = spark.createDataFrame([("C1", "s", "u1"), ("C2", "s", "u2")],
+                                     "claim_id string, system_message string, user_message string")
+    out = os.path.join(tempfile.mkdtemp(prefix="carelens-drafts-"), "drafts")
+    drafts = draft_appeals_once(requests, CountingClient, out)
+    assert sorted(r["claim_id"] for r in drafts.collect()) == ["C1", "C2"]
+    plan = drafts._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" not in plan and "drafts" in plan
