@@ -36,8 +36,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def start_claim_collapse(spark: SparkSession, source_dir: str, raw_schema: StructType,
                          checkpoint_dir: str, table_dir: str, setting: str = "inpatient",
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the stream; ``available_now`` processes what has landed, then stops."""
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream.
+
+    By default it processes every file that has landed and stops (a batch
+    run that resumes from its checkpoint); with ``processing_time`` such as
+    ``"1 minute"`` it keeps running on that interval.
+    """
     use_rocksdb_state(spark)
     reader = spark.readStream.schema(raw_schema)
     if max_files_per_trigger:
@@ -50,7 +55,8 @@ def start_claim_collapse(spark: SparkSession, source_dir: str, raw_schema: Struc
 
     writer = (claims.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
     return writer.start()
 
 

@@ -28,7 +28,7 @@ def fingerprint(columns) -> F.Column:
 def start_drug_event_dedup(spark: SparkSession, source_dir: str, raw_schema: StructType,
                            checkpoint_dir: str, table_dir: str,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           processing_time: str | None = None) -> StreamingQuery:
     use_rocksdb_state(spark)
     reader = spark.readStream.schema(raw_schema)
     if max_files_per_trigger:
@@ -39,7 +39,8 @@ def start_drug_event_dedup(spark: SparkSession, source_dir: str, raw_schema: Str
     cleaned = clean_drug_events(unique)
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", table_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
     return writer.start()
 
 

@@ -33,7 +33,7 @@ def weekly_partials(lines: DataFrame) -> DataFrame:
 
 def start_weekly_intake(spark: SparkSession, sources: dict[str, tuple[str, StructType]],
                         checkpoint_dir: str, table_dir: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        processing_time: str | None = None) -> StreamingQuery:
     """Start the intake stream over ``{extract name: (folder, raw schema)}``."""
     streams = []
     for name, (folder, schema) in sources.items():
@@ -48,7 +48,8 @@ def start_weekly_intake(spark: SparkSession, sources: dict[str, tuple[str, Struc
         batch_folders.write_batch(weekly_partials(batch), table_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
     return writer.start()
 
 
