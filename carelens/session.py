@@ -38,21 +38,6 @@ def build_session(master: str | None = None, app_name: str = "carelens",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and stage tables.
-
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Raises when neither is set: callers on a cluster must configure a
-    shared location rather than fall back to a machine-local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
-    return root
-
-
 def ship_with_tasks(module) -> None:
     """Serialize a module's functions by value into Python tasks.
 
