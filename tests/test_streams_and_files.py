@@ -152,6 +152,8 @@ def test_publish_is_rerunnable(spark, small_dir):
     assert first == second and len(first) == 8 and views.clean_layer_present(spark)
     assert spark.sql("SELECT count(*) FROM vw_all_provider_claims").first()[0] == \
         dict((r["view_name"], r["row_count"]) for r in first)["vw_all_provider_claims"]
+    denied = spark.sql("SELECT count(*) FROM vw_all_provider_claims WHERE clm_mdcr_non_pmt_rsn_cd IS NOT NULL")
+    assert views.denied_claims_view(spark).count() == denied.first()[0]
 
 
 def test_export_keeps_header_when_no_claim_is_flagged(spark):
