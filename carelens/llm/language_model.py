@@ -35,13 +35,13 @@ NEIGHBOURS = ("before", "once", "twice", "thrice", "four", "more")
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct words (the end token first), each token's place among them, and the tokens of each text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     words = pc.list_flatten(split)
     real = pc.greater(pc.binary_length(words), 0)
     owner = pc.list_parent_indices(split).filter(real).to_numpy()
     coded = words.filter(real).dictionary_encode()
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(END), *(digest(w) for w in coded.dictionary.cast(pa.large_binary()).to_pylist())], dtype=np.uint64)
+    hashes = np.array([digest(END), *(digest(w) for w in coded.dictionary.cast(pa.binary()).to_pylist())], dtype=np.uint64)
     sizes = np.bincount(owner, minlength=len(texts))
     return hashes, np.insert(coded.indices.to_numpy().astype(np.int64) + 1, np.cumsum(sizes), 0), sizes + 1
 

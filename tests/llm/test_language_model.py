@@ -6,10 +6,12 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from carelens.llm.language_model import END, train_pair_model
+from carelens.llm.language_model import END, tokens, train_pair_model
+from carelens.llm.shared import slices_by_size, text_bytes
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -18,6 +20,18 @@ def words(text):
     return [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), "\n"]
 
 
+def test_slices_of_a_batch_keep_their_texts(odd_rows):
+    texts = [r["text"] for r in odd_rows]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts)})
+    found = []
+    for part in slices_by_size([batch], "text", limit=300):
+        hashes, sequence, sizes = tokens(part.column("text"))
+        ends = np.cumsum(sizes)
+        found += [hashes[sequence[a:b]].tolist() for a, b in zip(ends - sizes, ends)]
+        assert text_bytes(part, "text") == [t.encode() if t else b"" for t in part.column("text").to_pylist()]
+    assert found == [[xxhash.xxh64_intdigest(w.encode()) for w in words(t)] for t in texts]
+
+
 def discounts(values):
     n = [sum(v == k for v in values) for k in (1, 2, 3, 4)]
     if not all(n):
