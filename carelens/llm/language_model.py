@@ -24,6 +24,8 @@ from carelens.llm.shared import shared_folder, slices_by_size
 END = b"\n"
 #: Bytes of training text for each shard of the tables.
 SHARD_BYTES = 32 << 20
+#: Bytes of text whose words are looked up together.
+SLICE_BYTES = 8 << 20
 #: Distinct entries that a counting task gathers before it passes them on.
 GATHERED = 8_000_000
 #: Pairs are hashed by a product with this odd number, which its inverse undoes.
@@ -60,7 +62,7 @@ def _count(count: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], bits: int
     """Sum what ``count`` finds in each slice of texts, and pass it on by shards."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in slices_by_size(batches, "text"):
+        for batch in slices_by_size(batches, "text", SLICE_BYTES):
             held.append(count(batch.column("text")))
             n += len(held[-1][0])
             if n > GATHERED:
@@ -153,7 +155,7 @@ class PairModel:
         """
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tables = self.open()
-            for batch in slices_by_size(batches, "text"):
+            for batch in slices_by_size(batches, "text", SLICE_BYTES):
                 hashes, sequence, sizes = tokens(batch.column("text"))
                 counts, chance = self.probabilities(tables, hashes, sequence)
                 base = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))[sequence]

@@ -55,7 +55,7 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of a slice have ``limit`` bytes at most; a longer text stands alone."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)

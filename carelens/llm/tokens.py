@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 #: Words whose ids a task remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
