@@ -1,12 +1,12 @@
 """Exact and approximate quantiles without sorting everything in one task.
 
 Spark's exact ``percentile`` aggregate merges every value of the column into
-one buffer, which does not scale. :func:`exact_quantile` instead narrows a
-value bracket around the wanted rank with approximate quantiles (each pass
-a distributed aggregate with a bounded sketch), counting exactly how many
-values lie below the bracket, until the bracket holds few enough values to
-order directly. Every pass reads the column once; the bracket shrinks by
-about ``accuracy / 4`` per pass, so a billion values need three passes.
+one buffer, which does not scale. :func:`exact_quantile` instead narrows an
+open interval around the wanted rank: each pass takes two approximate
+quantiles near the rank and counts exactly how many values lie below, at,
+between and above them. The rank falls on one of the two values, which is
+the answer, or into an interval that holds neither, so every pass leaves
+fewer distinct values and the search ends whatever the ties.
 """
 
 from __future__ import annotations
@@ -16,45 +16,37 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_LIMIT = 50_000
 
-
-def _value_at_rank(values: DataFrame, col: str, rank: int, n: int, accuracy: int,
-                   exact_limit: int) -> float:
-    lower = upper = None
-    below = 0
-    size = n
-    c = F.col(col)
+def _value_at_rank(values: DataFrame, col: str, rank: int, n: int, accuracy: int) -> float:
+    """The value at ``rank``, counted from 0, of ``n`` values that hold no null."""
+    c, inside = F.col(col), values
+    low = high = None
     while True:
-        bracket = values
-        if lower is not None:
-            bracket = values.filter((c >= F.lit(lower)) & (c <= F.lit(upper)))
-        target = rank - below
-        if size <= exact_limit:
-            row = bracket.orderBy(c).offset(target).limit(1).first()
-            return float(row[0])
-        delta = 4.0 / accuracy
-        while True:
-            t = target / max(size - 1, 1)
-            probs = [max(t - delta, 0.0), min(t + delta, 1.0)]
-            a, b = bracket.agg(F.percentile_approx(c, probs, accuracy)).first()[0]
-            counts = bracket.agg(
-                F.count_if(c < F.lit(a)).alias("lt"),
-                F.count_if((c >= F.lit(a)) & (c <= F.lit(b))).alias("inside"),
-            ).first()
-            lt, inside = counts["lt"], counts["inside"]
-            if lt <= target < lt + inside:
-                break
-            if delta >= 1.0:
-                raise RuntimeError("quantile bracket did not converge")
-            delta *= 4
-        if a == b:
+        near = 4.0 / accuracy
+        at = rank / max(n - 1, 1)
+        a, b = inside.agg(F.percentile_approx(c, [max(at - near, 0.0), min(at + near, 1.0)], accuracy)).first()[0]
+        below, at_a, between, at_b = inside.agg(
+            F.count_if(c < F.lit(a)), F.count_if(c == F.lit(a)),
+            F.count_if((c > F.lit(a)) & (c < F.lit(b))), F.count_if((c == F.lit(b)) & (c > F.lit(a)))).first()
+        if rank < below:
+            high, n = a, below
+        elif rank < below + at_a:
             return float(a)
-        lower, upper, below, size = a, b, below + lt, inside
+        elif rank < below + at_a + between:
+            low, high, rank, n = a, b, rank - below - at_a, between
+        elif rank < below + at_a + between + at_b:
+            return float(b)
+        else:
+            gone = below + at_a + between + at_b
+            low, rank, n = b, rank - gone, n - gone
+        inside = values
+        if low is not None:
+            inside = inside.filter(c > F.lit(low))
+        if high is not None:
+            inside = inside.filter(c < F.lit(high))
 
 
-def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = 10000,
-                   exact_limit: int = EXACT_LIMIT) -> float | None:
+def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = 10000) -> float | None:
     """The ``p`` quantile of the non-null values of ``col``, interpolated linearly
     between the values at the closest ranks (position ``p * (n - 1)`` from 0),
     as SQL ``percentile_cont`` defines it. ``None`` for no values.
@@ -64,17 +56,11 @@ def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = 10000,
     if n == 0:
         return None
     pos = p * (n - 1)
-    lo_rank = int(math.floor(pos))
-    frac = pos - lo_rank
-    if n <= exact_limit:
-        rows = values.orderBy(col).offset(lo_rank).limit(2).collect()
-        v_lo = rows[0][0]
-        v_hi = rows[1][0] if len(rows) > 1 else v_lo
-    else:
-        v_lo = _value_at_rank(values, col, lo_rank, n, accuracy, exact_limit)
-        v_hi = (_value_at_rank(values, col, lo_rank + 1, n, accuracy, exact_limit)
-                if frac > 0 and lo_rank + 1 < n else v_lo)
-    return float(v_lo + frac * (v_hi - v_lo))
+    rank = int(math.floor(pos))
+    frac = pos - rank
+    low = _value_at_rank(values, col, rank, n, accuracy)
+    high = _value_at_rank(values, col, rank + 1, n, accuracy) if frac > 0 else low
+    return float(low + frac * (high - low))
 
 
 def approx_quantile(df: DataFrame, col: str, p: float, accuracy: int = 10000) -> float | None:

@@ -1,10 +1,6 @@
 """The clean claim layer, built lazily from the raw extracts of a data folder.
 
-Plans over one data folder are built once per session and shared by every
-job that asks for them: a DataFrame is an immutable, lazy plan, so sharing
-it saves Python-side plan building and re-analysis, not work on the data;
-every job still reads the extracts. Raw extract folders are treated as
-immutable deliveries; call :func:`forget` after changing one in place.
+Every call lists the folder again, so a job sees the files that are there when it starts.
 """
 
 from __future__ import annotations
@@ -14,32 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.operators import cleaning, collapse, union
 from carelens.sources.tables import RawTables
 
-_PLANS: dict[int, tuple[SparkSession, dict]] = {}
-
-
-def _shared(spark: SparkSession, key: tuple, build) -> DataFrame:
-    entry = _PLANS.get(id(spark))
-    if entry is None or entry[0] is not spark:
-        entry = (spark, {})
-        _PLANS[id(spark)] = entry
-    plans = entry[1]
-    if key not in plans:
-        plans[key] = build()
-    return plans[key]
-
-
-def forget(spark: SparkSession | None = None) -> None:
-    """Drop shared plans (of one session, or of all) so folders are listed again."""
-    if spark is None:
-        _PLANS.clear()
-    else:
-        _PLANS.pop(id(spark), None)
-
 
 def claims(spark: SparkSession, data_dir: str, setting: str) -> DataFrame:
     """Claim-grain table of one setting."""
-    return _shared(spark, ("claims", data_dir, setting), lambda: collapse.collapse_claims(
-        RawTables(spark, data_dir).lines(setting), setting))
+    return collapse.collapse_claims(RawTables(spark, data_dir).lines(setting), setting)
 
 
 def claims_by_setting(spark: SparkSession, data_dir: str,
@@ -49,26 +23,23 @@ def claims_by_setting(spark: SparkSession, data_dir: str,
 
 def institutional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient, SNF, HHA and hospice claims tagged by ``claim_type``."""
-    return _shared(spark, ("institutional", data_dir), lambda: union.institutional_claims(
-        claims_by_setting(spark, data_dir, union.INSTITUTIONAL_SETTINGS)))
+    return union.institutional_claims(claims_by_setting(spark, data_dir, union.INSTITUTIONAL_SETTINGS))
 
 
 def drug_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean prescription drug events."""
-    return _shared(spark, ("drug_events", data_dir), lambda: cleaning.clean_drug_events(
-        RawTables(spark, data_dir).drug_events))
+    return cleaning.clean_drug_events(RawTables(spark, data_dir).drug_events)
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw yearly beneficiary snapshots."""
-    return _shared(spark, ("snapshots", data_dir), lambda: RawTables(spark, data_dir).beneficiary_years)
+    return RawTables(spark, data_dir).beneficiary_years
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _shared(spark, ("latest", data_dir), lambda: union.latest_snapshot(snapshots(spark, data_dir)))
+    return union.latest_snapshot(snapshots(spark, data_dir))
 
 
 def cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cost row per institutional claim, equipment claim and drug event, tagged by source."""
-    return _shared(spark, ("ledger", data_dir), lambda: union.cost_ledger(
-        institutional(spark, data_dir), claims(spark, data_dir, "dme"), drug_events(spark, data_dir)))
+    return union.cost_ledger(institutional(spark, data_dir), claims(spark, data_dir, "dme"), drug_events(spark, data_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
 # decisions backed by measured sizes, skew-join splitting, partition
-# coalescing), UTC session time and no web UI.
+# coalescing), UTC session time, no web UI, and checkpoints that go when
+# nothing refers to them any more.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -14,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

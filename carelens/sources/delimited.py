@@ -51,13 +51,12 @@ def read_claim_file(spark: SparkSession, path: str, sep: str = "|", mode: str =
     return replace_null_tokens(normalize_headers(read_delimited(spark, path, sep, mode)))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ",") -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ",", mode: str = "errorifexists") -> None:
     """Write a table to a new folder (Parquet, or headed delimited text).
 
-    The folder must not exist yet: results are written to fresh locations
-    and never overwrite earlier output in place.
+    The folder must not exist yet, unless ``mode`` is one of Spark's other save modes.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode(mode)
     if fmt == "csv":
         (writer.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

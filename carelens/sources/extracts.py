@@ -1,20 +1,15 @@
 """Batch preparation of the raw extracts into clean tables, with a row manifest.
 
-Each run writes every clean table into a new run folder,
-``<out_dir>/clean_<dataset>/run_id=<run>``; the newest run is the current
-table (:func:`read_clean_table`). Earlier runs are left in place, so a
-failed run never damages the last good tables, and re-running gives the
-same current tables.
+Each dataset becomes one table, ``<out_dir>/clean_<dataset>``. A second run
+into the same folder fails unless the caller asks Spark to overwrite.
 """
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
+import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions import duckdb_sql as sq
@@ -24,18 +19,15 @@ from carelens.operators.cleaning import (
     clean_beneficiary_years,
     clean_claim_lines,
     clean_line_columns_sql,
+    stack_beneficiary_years,
 )
 from carelens.sources.delimited import normalize_headers, read_claim_file, write_table
-from carelens.sources.tables import BENEFICIARY_TABLE, CLAIM_LINE_TABLES, read_table, table_exists
+from carelens.sources.tables import BENEFICIARY_TABLE, CLAIM_LINE_TABLES, read_table, table_path
+from carelens.streaming import fs
 
 EXTRACT_DATASETS = tuple(CLAIM_LINE_TABLES.values()) + (BENEFICIARY_TABLE,)
 
 
-def new_run_id() -> str:
-    """A sortable, unique run id: UTC time then a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-
-
 def _as_text(df: DataFrame) -> DataFrame:
     """Every column as text except the load time and the snapshot year."""
     keep = {"received_ts", "ref_year"}
@@ -54,56 +46,59 @@ def clean_dataset(raw: DataFrame, dataset: str) -> DataFrame:
     return clean_beneficiary_years(df)
 
 
-def _raw_present(raw_dir: str, dataset: str, source_format: str) -> bool:
-    if source_format == "parquet":
-        return table_exists(raw_dir, dataset)
-    return os.path.exists(f"{raw_dir.rstrip('/')}/{dataset}")
+def _yearly_files(spark: SparkSession, raw_dir: str) -> dict[int, str]:
+    """Folders or files that hold one year of beneficiaries, such as ``beneficiary_2019.csv``, by year."""
+    names = {name: re.fullmatch(r"beneficiary_(\d{4})(\.\w+)?", name) for name in fs.list_names(spark, raw_dir)}
+    return {int(found[1]): f"{raw_dir}/{name}" for name, found in names.items() if found}
 
 
-def _read_raw(spark: SparkSession, raw_dir: str, dataset: str, source_format: str, sep: str) -> DataFrame:
+def _read_raw(spark: SparkSession, raw_dir: str, dataset: str, source_format: str, sep: str) -> DataFrame | None:
+    """The raw extract, or none if it is absent."""
     if source_format == "parquet":
-        return read_table(spark, raw_dir, dataset)
-    return read_claim_file(spark, f"{raw_dir.rstrip('/')}/{dataset}", sep)
+        return read_table(spark, raw_dir, dataset) if fs.exists(spark, table_path(raw_dir, dataset)) else None
+    if fs.exists(spark, f"{raw_dir}/{dataset}"):
+        return read_claim_file(spark, f"{raw_dir}/{dataset}", sep)
+    if dataset == BENEFICIARY_TABLE and (years := _yearly_files(spark, raw_dir)):
+        return stack_beneficiary_years({year: read_claim_file(spark, path, sep) for year, path in years.items()})
+    return None
 
 
-def prepare_extracts(spark: SparkSession, raw_dir: str, out_dir: str, run_id: str | None = None,
-                     fmt: str = "parquet", datasets=EXTRACT_DATASETS, parallel: int = 4,
-                     source_format: str = "parquet", sep: str = "|") -> DataFrame:
+def prepare_extracts(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet", datasets=EXTRACT_DATASETS,
+                     parallel: int = 4, source_format: str = "parquet", sep: str = "|", mode: str = "errorifexists") -> DataFrame:
     """Clean each raw extract present in ``raw_dir`` and write it under ``out_dir``.
 
     Raw extracts are Parquet tables (``<dataset>.parquet``) or, with
     ``source_format="delimited"``, headed delimited files in a folder per
-    dataset (``<dataset>/``). Returns the manifest: ``dataset, rows_in,
-    rows_out``. An absent dataset is skipped and has no manifest row.
-    ``rows_out`` is counted from the written table. Up to ``parallel``
-    datasets are written at once, as concurrent Spark jobs, so small
-    extracts do not leave the cluster idle.
+    dataset (``<dataset>/``); beneficiaries may also come as one file per
+    year (``beneficiary_<year>``), which are stacked. Both folders can be any
+    path that Spark reaches. ``mode="overwrite"`` replaces the tables of an
+    earlier run. Returns the manifest: ``dataset, rows_in, rows_out``. An
+    absent dataset is skipped and has no manifest row. Rows are counted as
+    they are read and from the written table. Up to ``parallel`` datasets are
+    written at once, as concurrent Spark jobs, so small extracts do not leave
+    the cluster idle.
     """
-    run_id = run_id or new_run_id()
-    present = [d for d in datasets if _raw_present(raw_dir, d, source_format)]
+    raw_dir = raw_dir.rstrip("/")
 
     def prepare(dataset: str):
         raw = _read_raw(spark, raw_dir, dataset, source_format, sep)
-        target = clean_table_path(out_dir, dataset, run_id)
-        write_table(clean_dataset(raw, dataset), target, fmt)
-        return dataset, raw.count(), spark.read.format(fmt).load(target).count()
+        if raw is None:
+            return None
+        seen = Observation()
+        write_table(clean_dataset(raw.observe(seen, F.count(F.lit(1)).alias("n")), dataset), clean_table_path(out_dir, dataset), fmt, mode=mode)
+        return dataset, seen.get["n"], read_clean_table(spark, out_dir, dataset, fmt).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(prepare, present))
+        rows = [row for row in pool.map(prepare, datasets) if row]
     return spark.createDataFrame(rows, "dataset string, rows_in bigint, rows_out bigint")
 
 
-def clean_table_path(out_dir: str, dataset: str, run_id: str) -> str:
-    return f"{out_dir.rstrip('/')}/clean_{dataset}/run_id={run_id}"
+def clean_table_path(out_dir: str, dataset: str) -> str:
+    return f"{out_dir.rstrip('/')}/clean_{dataset}"
 
 
 def read_clean_table(spark: SparkSession, out_dir: str, dataset: str, fmt: str = "parquet") -> DataFrame:
-    """The newest run of a prepared clean table (local or mounted folder)."""
-    base = f"{out_dir.rstrip('/')}/clean_{dataset}"
-    runs = sorted(d for d in os.listdir(base) if d.startswith("run_id="))
-    if not runs:
-        raise FileNotFoundError(base)
-    return spark.read.format(fmt).load(f"{base}/{runs[-1]}")
+    return spark.read.format(fmt).load(clean_table_path(out_dir, dataset))
 
 
 # SQL statement of the manifest over the raw tables (rows in, distinct cleaned rows out), used to check it.

@@ -6,6 +6,8 @@ Publishing replaces earlier views of the same names, so it can be re-run.
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 
 from carelens.operators import cleaning, collapse, union
 from carelens.plans import layer
-from carelens.sources.extracts import new_run_id
 
 CLEAN_VIEWS = (
     "vw_clean_inpatient",
@@ -52,12 +53,15 @@ def publish_clean_layer(spark: SparkSession, data_dir: str, store_dir: str | Non
     reads the written table, so a day's reports share one collapse of the
     raw lines instead of repeating it.
     """
-    run_id = run_id or new_run_id()
+    run_id = run_id or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    stored = {}
     for name, df in clean_layer_frames(spark, data_dir).items():
         if store_dir:
+            if name == "vw_all_provider_claims":  # from the tables just written, not from the raw lines again
+                df = union.institutional_claims({s: stored[f"vw_clean_{s}"] for s in union.INSTITUTIONAL_SETTINGS})
             path = f"{store_dir.rstrip('/')}/{name}/run_id={run_id}"
             df.write.mode("errorifexists").parquet(path)
-            df = spark.read.parquet(path)
+            df = stored[name] = spark.read.parquet(path)
         df.createOrReplaceTempView(name)
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("view_name"), "row_count") for name in CLEAN_VIEWS]

@@ -1,16 +1,15 @@
 """Incremental merge of claim-line batches into a stored claim table.
 
-Each batch is collapsed to partial claims and merged into the table on
-(bene_id, clm_id): line counts add up, every other column takes the larger
-of the old and new value (NULLs ignored). Because both rules are
-associative, the merge is a union of the current table and the batch's
-partial claims followed by one grouped aggregate, the same operator as the
-full collapse.
-
-Every merged version is written to a new folder ``version=<batch id>``, and
-a commit marker ``_commits/<batch id>`` is written after it, so a batch is
-applied once: a restart resumes after the newest committed batch, and a
-version folder without its marker is never read.
+Each batch is collapsed to partial claims and written to a folder of its own,
+so it costs as much as the batch, not the table. Reading merges the partial
+claims on (bene_id, clm_id): line counts add up, every other column takes the
+largest value (NULLs ignored). Both rules are associative, so
+:func:`compact_claims` can fold the batches so far into one folder at any time.
+
+A commit marker ``_commits/<batch id>`` names the batch's folder and is
+written after it, so a batch is applied once: a restart resumes after the
+newest committed batch, and a folder without its marker is never read.
+``_compacted/<batch id>`` does the same for everything up to that batch.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.collapse import CLAIM_COLUMNS, CLAIM_KEY, claim_aggregates, claim_lines
+from carelens.operators.collapse import CLAIM_KEY, claim_aggregates, claim_lines
 from carelens.streaming import fs
 
 
@@ -28,18 +27,29 @@ def _commit_dir(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_commits"
 
 
+def _compacted_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/_compacted"
+
+
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(n) for n in fs.list_names(spark, folder) if n.isdigit())
+
+
 def last_committed_batch(spark: SparkSession, table_dir: str) -> int | None:
-    done = [int(n) for n in fs.list_names(spark, _commit_dir(table_dir)) if n.isdigit()]
-    return max(done) if done else None
+    done = _numbers(spark, _commit_dir(table_dir))
+    return done[-1] if done else None
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The claim table as of the newest committed batch, or ``None`` before the first."""
-    last = last_committed_batch(spark, table_dir)
-    if last is None:
+    commits, compacted = _numbers(spark, _commit_dir(table_dir)), _numbers(spark, _compacted_dir(table_dir))
+    if not commits:
         return None
-    folder = fs.read_text(spark, f"{_commit_dir(table_dir)}/{last}").strip()
-    return spark.read.parquet(folder)
+    markers = [f"{_compacted_dir(table_dir)}/{n}" for n in compacted[-1:]]
+    markers += [f"{_commit_dir(table_dir)}/{n}" for n in commits if not compacted or n > compacted[-1]]
+    parts = spark.read.parquet(*(fs.read_text(spark, marker).strip() for marker in markers))
+    others = [c for c in parts.columns if c not in (*CLAIM_KEY, "line_item_count")]
+    return parts.groupBy(*CLAIM_KEY).agg(*[F.max(c).alias(c) for c in others], F.sum("line_item_count").cast("bigint").alias("line_item_count"))
 
 
 def merge_claim_batch(spark: SparkSession, table_dir: str, batch_id: int, lines: DataFrame,
@@ -48,19 +58,23 @@ def merge_claim_batch(spark: SparkSession, table_dir: str, batch_id: int, lines:
     last = last_committed_batch(spark, table_dir)
     if last is not None and batch_id <= last:
         return False
-    partial = claim_lines(lines, setting).groupBy(*CLAIM_KEY).agg(*claim_aggregates(setting))
-    current = current_table(spark, table_dir)
-    combined = partial if current is None else current.unionByName(partial)
-    merged = combined.groupBy(*CLAIM_KEY).agg(
-        *[F.max(name).alias(name) for name, _ in CLAIM_COLUMNS[setting]],
-        F.sum("line_item_count").cast("bigint").alias("line_item_count"),
-    )
-    folder = f"{table_dir.rstrip('/')}/version={batch_id}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(folder)
+    folder = f"{table_dir.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+    claim_lines(lines, setting).groupBy(*CLAIM_KEY).agg(*claim_aggregates(setting)).write.parquet(folder)
     fs.write_text(spark, f"{_commit_dir(table_dir)}/{batch_id}", folder)
     return True
 
 
+def compact_claims(spark: SparkSession, table_dir: str) -> bool:
+    """Fold all committed batches into one folder; returns ``False`` when there is nothing new to fold."""
+    last = last_committed_batch(spark, table_dir)
+    if last is None or last in _numbers(spark, _compacted_dir(table_dir)):
+        return False
+    folder = f"{table_dir.rstrip('/')}/compacted={last}-{uuid.uuid4().hex[:8]}"
+    current_table(spark, table_dir).write.parquet(folder)
+    fs.write_text(spark, f"{_compacted_dir(table_dir)}/{last}", folder)
+    return True
+
+
 def merge_batches(spark: SparkSession, table_dir: str, batches, setting: str = "inpatient") -> int:
     """Merge ``(batch_id, lines)`` pairs in order, skipping those already applied.
 

@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 
 import numpy as np
+import pytest
 
 from carelens.operators.quantiles import approx_quantile, exact_quantile
 from carelens.operators.ranking import competition_rank_desc
@@ -34,11 +35,18 @@ def test_exact_quantile_matches_linear_interpolation(spark):
     values = np.concatenate([rng.normal(size=3000), np.full(500, 1.5), rng.exponential(size=1500)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
     for p in (0.0, 0.03, 0.5, 0.97, 1.0):
-        # a small exact limit forces the bracket-narrowing passes
-        got = exact_quantile(df, "x", p, accuracy=100, exact_limit=200)
+        got = exact_quantile(df, "x", p, accuracy=100)
         assert abs(got - float(np.quantile(values, p))) < 1e-12, p
 
 
+def test_exact_quantile_of_heavily_tied_values(spark):
+    """Ranks on the border between two repeated values, also with rare values around them."""
+    for values in ([0.0, 1.0] * 3000, [1.0] * 999 + [2.0] * 1001, [5.0] * 50, [0.0] * 500 + [0.5] + [1.0] * 499, [-1.0, *[0.0] * 998, 7.0]):
+        df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
+        for p in (0.03, 0.4995, 0.5, 0.999):
+            assert exact_quantile(df, "x", p, accuracy=100) == pytest.approx(float(np.quantile(values, p))), (values[:3], p)
+
+
 def test_exact_quantile_empty_and_single(spark):
     empty = spark.createDataFrame([], "x double")
     assert exact_quantile(empty, "x", 0.03) is None

@@ -1,6 +1,7 @@
 """Streams and incremental merges with restarts, and the file readers and writers."""
 
 import datetime
+import glob
 import os
 import tempfile
 
@@ -140,12 +141,34 @@ def test_prepare_extracts_skips_absent_and_reruns(spark, small_dir):
     first = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in
              extracts.prepare_extracts(spark, small_dir, out, datasets=("inpatient_lines", "no_such_table")).collect()}
     assert list(first) == ["inpatient_lines"] and first["inpatient_lines"][1] <= first["inpatient_lines"][0]
-    second = extracts.prepare_extracts(spark, small_dir, out, datasets=("inpatient_lines",)).first()
+    second = extracts.prepare_extracts(spark, f"file://{small_dir}", f"file://{out}", datasets=("inpatient_lines",), mode="overwrite").first()
     assert (second["rows_in"], second["rows_out"]) == first["inpatient_lines"]
     table = extracts.read_clean_table(spark, out, "inpatient_lines")
     assert "CLM_ID" in table.columns and table.count() == second["rows_out"]
 
 
+def test_prepare_extracts_stacks_yearly_beneficiary_files(spark):
+    raw, out = folder(), folder()
+    for year in (2015, 2018):
+        people = spark.createDataFrame([(f"B{year}", "05"), ("B1", "07")], "bene_id string, state_code string")
+        delimited.write_table(people, os.path.join(raw, f"beneficiary_{year}"), fmt="csv", sep="|")
+    manifest = extracts.prepare_extracts(spark, raw, out, source_format="delimited").collect()
+    assert [tuple(r) for r in manifest] == [("beneficiary_years", 4, 4)]
+    rows = extracts.read_clean_table(spark, out, "beneficiary_years").select("BENE_ID", "STATE_CODE", "REF_YEAR").collect()
+    assert sorted(map(tuple, rows)) == [("B1", "07", 2015), ("B1", "07", 2018), ("B2015", "05", 2015), ("B2018", "05", 2018)]
+
+
+def test_jobs_see_files_that_arrive_between_two_calls(spark, small_dir):
+    from carelens.plans import clean_layer
+
+    data = folder()
+    events = spark.read.parquet(os.path.join(small_dir, "drug_events.parquet")).filter("trim(pde_id) <> ''").dropDuplicates(["pde_id"])
+    events.limit(50).write.parquet(os.path.join(data, "drug_events.parquet"))
+    before = clean_layer.clean_drug_events(spark, data).count()
+    events.limit(50).withColumn("pde_id", F.concat("pde_id", F.lit("-2"))).write.mode("append").parquet(os.path.join(data, "drug_events.parquet"))
+    assert clean_layer.clean_drug_events(spark, data).count() == 2 * before > 0
+
+
 def test_publish_is_rerunnable(spark, small_dir):
     first = sorted(views.publish_clean_layer(spark, small_dir).collect())
     second = sorted(views.publish_clean_layer(spark, small_dir).collect())
@@ -191,6 +214,20 @@ def test_merge_ignores_a_version_left_by_a_crash(spark):
     assert rows_of(upsert.current_table(spark, table)) == rows_of(collapse.collapse_inpatient(df))
 
 
+def test_merge_leaves_earlier_batches_alone_and_compaction_changes_nothing(spark):
+    df = raw_lines(spark)
+    table = os.path.join(folder(), "claims")
+    parts = list(enumerate(batches(df)))
+    upsert.merge_batches(spark, table, parts[:1])
+    before = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{table}/**/*.parquet", recursive=True)}
+    assert upsert.compact_claims(spark, table) and not upsert.compact_claims(spark, table)
+    assert upsert.merge_batches(spark, table, parts) == len(parts) - 1
+    assert before == {p: os.stat(p).st_mtime_ns for p in before}
+    assert rows_of(upsert.current_table(spark, table)) == rows_of(collapse.collapse_inpatient(df))
+    assert upsert.compact_claims(spark, table)
+    assert rows_of(upsert.current_table(spark, table)) == rows_of(collapse.collapse_inpatient(df))
+
+
 def test_batch_folder_ignores_half_written_attempts(spark):
     from carelens.streaming import batch_folders
 
