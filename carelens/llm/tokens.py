@@ -1,8 +1,9 @@
-"""Token ids of whole texts, for tokenizers that drop white space and never join words."""
+"""Token ids of whole texts, for tokenizers that drop case and white space and never join words."""
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -10,7 +11,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 #: Words whose ids a task remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -20,8 +21,12 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
         return file.read()
 
 
+#: Where a word ends in marks that the tokenizer takes apart anyway; none of them is part of a special token.
+END_MARKS = re.compile(rb"([A-Za-z])([#$%&*,.]+[\x20\x09-\x0D])")
+
+
 class WordTokens:
-    """Encodes each distinct word once."""
+    """Encodes each distinct word once, without the marks at its end."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
@@ -31,13 +36,14 @@ class WordTokens:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers, without special tokens."""
-        words = [text.split() for text in texts]
+        lowered = (text if b"<|" in text else text.lower() for text in texts)  # special tokens keep their case
+        words = [END_MARKS.sub(rb"\1 \2", text).split() for text in lowered]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         new = list(set(chain.from_iterable(words)).difference(self.known))
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch([word.decode() for word in some], add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
             self.known.update((word, np.array(ids.ids, dtype="<u4").tobytes()) for word, ids in zip(some, found))
         known = self.known.__getitem__
         return (b"".join(map(known, text)) for text in words)
