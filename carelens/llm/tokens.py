@@ -21,8 +21,8 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
         return file.read()
 
 
-#: Where a word ends in marks that the tokenizer takes apart anyway; none of them is part of a special token.
-END_MARKS = re.compile(rb"([A-Za-z])([#$%&*,.]+[\x20\x09-\x0D])")
+#: A word and the marks at its end, which the tokenizer takes apart anyway; none of them is part of a special token.
+END_MARKS = re.compile(rb"(.*[a-z])([#$%&*,.]+)", re.DOTALL)
 
 
 class WordTokens:
@@ -36,14 +36,16 @@ class WordTokens:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers, without special tokens."""
-        lowered = (text if b"<|" in text else text.lower() for text in texts)  # special tokens keep their case
-        words = [END_MARKS.sub(rb"\1 \2", text).split() for text in lowered]
+        words = [(text if b"<|" in text else text.lower()).split() for text in texts]  # special tokens keep their case
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
+        new = set(chain.from_iterable(words)).difference(self.known)
+        marked = {word: found.groups() for word in new if (found := END_MARKS.fullmatch(word))}
+        plain = list(new.difference(marked).union(chain.from_iterable(marked.values())).difference(self.known))
+        for start in range(0, len(plain), 2000):
+            some = plain[start:start + 2000]
             found = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
             self.known.update((word, np.array(ids.ids, dtype="<u4").tobytes()) for word, ids in zip(some, found))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in marked.items())
         known = self.known.__getitem__
         return (b"".join(map(known, text)) for text in words)
