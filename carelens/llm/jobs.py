@@ -26,7 +26,10 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["name"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, name=rule.name: s["name"] == name)).cast("long").alias(f"n_{rule.name}") for rule in secrets.BASE_RULES]
+    def count(name: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["name"] == name)).cast("long").alias(f"n_{name}")
+
+    counts = [count(rule.name) for rule in secrets.BASE_RULES]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

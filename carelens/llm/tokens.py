@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -34,7 +33,7 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers, without special tokens."""
         words = [(text if b"<|" in text else text.lower()).split() for text in texts]  # special tokens keep their case
         if len(self.known) > REMEMBERED_WORDS:
@@ -47,5 +46,7 @@ class WordTokens:
             found = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
             self.known.update((word, np.array(ids.ids, dtype="<u4").tobytes()) for word, ids in zip(some, found))
         self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in marked.items())
-        known = self.known.__getitem__
-        return (b"".join(map(known, text)) for text in words)
+        ids = [b"".join(map(self.known.__getitem__, text)) for text in words]
+        for word in marked:  # quickly put together again
+            del self.known[word]
+        return ids
