@@ -33,6 +33,8 @@ JOBS = {
     "drug_cost_by_beneficiary_year": reports.drug_cost_by_beneficiary_year,
     "measure_report": dashboard.measure_report,
     "measure_report_by_denial_code": dashboard.measure_report_by_denial_code,
+    "provider_leakage_by_denial_code": dashboard.provider_leakage_by_denial_code,
+    "monthly_trend_by_denial_code": dashboard.monthly_trend_by_denial_code,
     "kpi_cards": dashboard.kpi_cards,
     "provider_risk_rank": dashboard.provider_risk_rank,
     "top_provider_leakage": dashboard.top_provider_leakage,
@@ -55,6 +57,8 @@ JOBS = {
     "post_acute_transfers": journeys.post_acute_transfers,
     "denied_claim_details": journeys.denied_claim_details,
     "provider_drillthrough": journeys.provider_drillthrough,
+    "provider_drillthrough_by_setting": journeys.provider_drillthrough_by_setting,
+    "patient_journeys": journeys.patient_journeys,
     "beneficiary_care_summary": journeys.beneficiary_care_summary,
     "row_count_audit": audits.row_count_audit,
     "payment_audit": audits.payment_audit,
@@ -68,5 +72,6 @@ JOBS = {
     "fit_isolation_forest": anomaly.fit_isolation_forest,
     "score_anomalies": anomaly.score_anomalies,
     "detect_anomalies": anomaly.detect_anomalies,
+    "score_new_claims": anomaly.score_new_claims,
     "publish_clean_layer": views.publish_clean_layer,
 }

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.session import ship_with_tasks
+from carelens.session import materialize, ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -51,11 +51,13 @@ def appeal_requests(flagged: DataFrame, claims: DataFrame, limit: int = 5) -> Da
 
     Each flagged row is matched to its claim on (bene_id, clm_id), a NULL
     beneficiary matching itself; the risk category stands in as the code.
+    The semi-join with these few rows moves below the claims' collapse, so
+    only their lines are collapsed.
     """
-    head = flagged.limit(limit).select("bene_id", "clm_id", "risk_category").alias("f")
+    head = F.broadcast(materialize(flagged.limit(limit).select("bene_id", "clm_id", "risk_category"))).alias("f")
     info = claims.select("bene_id", "clm_id", "prvdr_num", "clm_pmt_amt").alias("c")
-    joined = head.join(
-        info, F.col("f.bene_id").eqNullSafe(F.col("c.bene_id")) & (F.col("f.clm_id") == F.col("c.clm_id")))
+    same = F.col("f.bene_id").eqNullSafe(F.col("c.bene_id")) & (F.col("f.clm_id") == F.col("c.clm_id"))
+    joined = info.join(head, same, "left_semi").join(head, same)
     provider = F.coalesce(F.col("c.prvdr_num"), F.lit(UNKNOWN_PROVIDER))
     amount_text = F.format_number(F.col("c.clm_pmt_amt").cast("decimal(18,2)"), 2)
     return joined.select(

@@ -94,36 +94,43 @@ def convert_claim_value(raw: Column | str, kind: str) -> Column:
     return blank_to_null(raw)
 
 
-def claim_lines(lines: DataFrame, setting: str) -> DataFrame:
+def claim_columns(setting: str, more: dict[str, str] | None = None) -> dict[str, str]:
+    """Name and kind of a setting's claim columns, with ``more`` added where it lacks them."""
+    return dict(CLAIM_COLUMNS[setting]) | (more or {})
+
+
+def claim_lines(lines: DataFrame, setting: str, more: dict[str, str] | None = None) -> DataFrame:
     """Kept lines of a setting with converted claim columns, still at line grain.
 
     This is the map side of the collapse; :func:`collapse_claims` and the
     incremental merges aggregate its output.
     """
-    spec = CLAIM_COLUMNS[setting]
     kept = lines.filter(is_present("clm_id") & is_present("clm_from_dt"))
     return kept.select(
         *CLAIM_KEY,
-        *[convert_claim_value(F.col(name), kind).alias(name) for name, kind in spec],
+        *[convert_claim_value(F.col(name), kind).alias(name) for name, kind in claim_columns(setting, more).items()],
     )
 
 
-def claim_aggregates(setting: str, count_col: str | None = None) -> list[Column]:
+def claim_aggregates(setting: str, count_col: str | None = None, more: dict[str, str] | None = None) -> list[Column]:
     """Aggregate expressions that fold converted lines into a claim.
 
     With ``count_col`` the line count sums an existing count column (for
     merging partial collapses) instead of counting rows.
     """
-    spec = CLAIM_COLUMNS[setting]
     count = F.sum(count_col) if count_col else F.count(F.lit(1))
-    return [F.max(name).alias(name) for name, _ in spec] + [
+    return [F.max(name).alias(name) for name in claim_columns(setting, more)] + [
         count.cast("bigint").alias("line_item_count")
     ]
 
 
-def collapse_claims(lines: DataFrame, setting: str) -> DataFrame:
-    """Collapse raw claim lines of ``setting`` to one row per claim."""
-    return claim_lines(lines, setting).groupBy(*CLAIM_KEY).agg(*claim_aggregates(setting))
+def collapse_claims(lines: DataFrame, setting: str, more: dict[str, str] | None = None) -> DataFrame:
+    """Collapse raw claim lines of ``setting`` to one row per claim.
+
+    ``more`` maps further raw columns to their kind; they are collapsed like
+    the setting's own.
+    """
+    return claim_lines(lines, setting, more).groupBy(*CLAIM_KEY).agg(*claim_aggregates(setting, more=more))
 
 
 def collapse_inpatient(lines: DataFrame) -> DataFrame:
@@ -146,7 +153,7 @@ def collapse_dme(lines: DataFrame) -> DataFrame:
     return collapse_claims(lines, "dme")
 
 
-def _collapse_sql(setting: str) -> str:
+def collapse_sql(setting: str, more: dict[str, str] | None = None) -> str:
     """DuckDB statement of the collapse of one setting over its raw table."""
     convert = {
         MONEY_KIND: duckdb_sql.money,
@@ -155,7 +162,7 @@ def _collapse_sql(setting: str) -> str:
         TEXT_KIND: duckdb_sql.blank,
     }
     columns = ",\n  ".join(
-        f"max({convert[kind](name)}) AS {name}" for name, kind in CLAIM_COLUMNS[setting]
+        f"max({convert[kind](name)}) AS {name}" for name, kind in claim_columns(setting, more).items()
     )
     return (
         f"SELECT bene_id, clm_id,\n  {columns},\n  count(*) AS line_item_count\n"
@@ -166,8 +173,8 @@ def _collapse_sql(setting: str) -> str:
 
 
 # SQL statements of each setting's collapse, over the raw tables by name.
-INPATIENT_CLAIMS_SQL = _collapse_sql("inpatient")
-SNF_CLAIMS_SQL = _collapse_sql("snf")
-HHA_CLAIMS_SQL = _collapse_sql("hha")
-HOSPICE_CLAIMS_SQL = _collapse_sql("hospice")
-DME_CLAIMS_SQL = _collapse_sql("dme")
+INPATIENT_CLAIMS_SQL = collapse_sql("inpatient")
+SNF_CLAIMS_SQL = collapse_sql("snf")
+HHA_CLAIMS_SQL = collapse_sql("hha")
+HOSPICE_CLAIMS_SQL = collapse_sql("hospice")
+DME_CLAIMS_SQL = collapse_sql("dme")

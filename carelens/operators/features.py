@@ -48,10 +48,20 @@ def _with_provider(inpatient: DataFrame) -> DataFrame:
     )
 
 
-def provider_payment_deviation(inpatient: DataFrame) -> DataFrame:
-    """Inpatient claims with provider history flag and payment deviation."""
+def provider_baselines(inpatient: DataFrame) -> DataFrame:
+    """What the payment deviation needs to know of each provider's claims."""
+    return _provider_stats(_with_provider(inpatient))
+
+
+def provider_payment_deviation(inpatient: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
+    """Inpatient claims with provider history flag and payment deviation.
+
+    Providers are judged by ``inpatient`` itself, or by the
+    :func:`provider_baselines` of other claims; claims whose provider has
+    none there are left out.
+    """
     claims = _with_provider(inpatient)
-    joined = claims.join(_provider_stats(claims), "provider_id")
+    joined = claims.join(_provider_stats(claims) if baselines is None else baselines, "provider_id")
     low = F.col("provider_claim_count") < MIN_PROVIDER_CLAIMS
     pay = F.col("_pay").cast("double")
     mean_pay = F.col("_pay_sum").cast("double") / F.col("_pay_n")
@@ -79,18 +89,17 @@ def claim_features(deviations: DataFrame) -> DataFrame:
     return complete.select("bene_id", "clm_id", *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
-def standardize(df: DataFrame, columns, names) -> DataFrame:
-    """Z-scores with the population deviation; a constant column gives 0.
+def scaling(df: DataFrame, columns) -> list[tuple[float | None, float | None]]:
+    """Mean and population deviation of each column, from one aggregate row; null without rows."""
+    stats = df.agg(*[F.avg(c) for c in columns], *[F.stddev_pop(c) for c in columns]).first()
+    return list(zip(stats[:len(columns)], stats[len(columns):]))
 
-    The means and deviations are one aggregate row, read by the driver and
-    applied as literals.
-    """
+
+def standardize(df: DataFrame, columns, names, by: list[tuple[float | None, float | None]] | None = None) -> DataFrame:
+    """Z-scores by the :func:`scaling` of ``df`` itself or that given; a constant column gives 0."""
     others = [c for c in df.columns if c not in columns]
-    stats = df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(columns)]).first()
     zs = []
-    for i, (c, name) in enumerate(zip(columns, names)):
-        mean, sd = stats[f"_m{i}"], stats[f"_s{i}"]
+    for c, name, (mean, sd) in zip(columns, names, by or scaling(df, columns)):
         if sd == 0:
             zs.append(F.lit(0.0).alias(name))
         else:

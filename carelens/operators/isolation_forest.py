@@ -199,7 +199,12 @@ def label_anomalies(scored: DataFrame, score_col: str, contamination: float = 0.
     values = scored.select(neg)
     q = (approx_quantile(values, "_neg", contamination) if approximate
          else exact_quantile(values, "_neg", contamination))
-    severity = -F.col(score_col) - F.lit(q if q is not None else 0.0)
+    return label_by_threshold(scored, score_col, q if q is not None else 0.0, keep_score)
+
+
+def label_by_threshold(scored: DataFrame, score_col: str, q: float, keep_score: bool = False) -> DataFrame:
+    """Severity ``-score - q``, flag and risk category for a quantile ``q`` that is known already."""
+    severity = -F.col(score_col) - F.lit(q)
     flagged = severity < 0
     out = scored.withColumns({
         "anomaly_severity": severity,

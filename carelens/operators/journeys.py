@@ -10,16 +10,18 @@ row per beneficiary instead of one per claim.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.money import round_half_away
 from carelens.functions import duckdb_sql as sq
 from carelens.operators import finance
-from carelens.operators.collapse import INPATIENT_CLAIMS_SQL, SNF_CLAIMS_SQL
+from carelens.operators.collapse import DATE_KIND, INPATIENT_CLAIMS_SQL, SETTING_LABELS, SNF_CLAIMS_SQL, collapse_sql
 from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL, left_join_beneficiary
 
 TRANSFER_WINDOW_DAYS = 30
+# The raw column that tells when a claim ends; not every setting's collapse carries it.
+END_DATE = {"clm_thru_dt": DATE_KIND}
 # Width in days of the time buckets that split a beneficiary's claims for
 # the transfer band join; it must exceed the window so a window spans at
 # most two buckets.
@@ -127,6 +129,34 @@ def provider_drillthrough(institutional: DataFrame, latest: DataFrame, provider:
         *institutional.columns, "state_code", "sex_ident_cd", "age")
 
 
+def patient_journeys(claims: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Each beneficiary's claims joined into journeys of care without a gap of more than ``gap_days``.
+
+    ``claims`` needs clm_thru_dt. A claim ends on that date, or on its start
+    if that is later. Claims are added up by start date first, so a
+    beneficiary's window holds at most one row per calendar day.
+    """
+    days = claims.filter(F.col("bene_id").isNotNull() & F.col("clm_from_dt").isNotNull()).groupBy(
+        F.col("bene_id").alias("patient_id"), F.col("clm_from_dt").alias("_start")).agg(
+        F.max(F.greatest("clm_from_dt", "clm_thru_dt")).alias("_end"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("clm_pmt_amt").alias("_paid"),
+        F.sort_array(F.collect_list("claim_type")).alias("_types"),
+    )
+    in_order = Window.partitionBy("patient_id").orderBy("_start")
+    reached = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (reached.isNull() | (F.col("_start") > F.date_add(reached, gap_days))).cast("int")
+    numbered = days.withColumn("_begins", begins).withColumn("_journey", F.sum("_begins").over(in_order))
+    path = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_start", "_types"))), lambda day: day["_types"]))
+    return numbered.groupBy("patient_id", "_journey").agg(
+        F.min("_start").alias("journey_start"),
+        F.max("_end").alias("journey_end"),
+        F.sum("_n").alias("claim_count"),
+        path.alias("care_path"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).cast("double").alias("total_payment"),
+    ).drop("_journey")
+
+
 def beneficiary_care_summary(ledger: DataFrame, inpatient: DataFrame, transfers: DataFrame,
                              latest: DataFrame) -> DataFrame:
     """Per beneficiary: admissions, SNF transfers, cost by source, latest demographics.
@@ -159,6 +189,21 @@ def beneficiary_care_summary(ledger: DataFrame, inpatient: DataFrame, transfers:
 
 
 # SQL statements of the journey reports over the raw tables, used to check them.
+PATIENT_JOURNEYS_SQL = f"""
+WITH c AS ({" UNION ALL ".join(
+    f"SELECT bene_id, clm_id, '{SETTING_LABELS[s]}' AS claim_type, clm_from_dt AS s, clm_pmt_amt, "
+    f"greatest(clm_from_dt, coalesce(clm_thru_dt, clm_from_dt)) AS e FROM ({collapse_sql(s, END_DATE)})"
+    for s in ("inpatient", "snf", "hha", "hospice"))}),
+r AS (SELECT *, max(e) OVER (PARTITION BY bene_id ORDER BY s, claim_type, clm_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+      FROM c WHERE bene_id IS NOT NULL AND s IS NOT NULL),
+j AS (SELECT *, sum(CASE WHEN reached IS NULL OR s > reached + INTERVAL 30 DAY THEN 1 ELSE 0 END)
+                OVER (PARTITION BY bene_id ORDER BY s, claim_type, clm_id ROWS UNBOUNDED PRECEDING) AS n FROM r)
+SELECT bene_id AS patient_id, min(s) AS journey_start, max(e) AS journey_end, CAST(count(*) AS BIGINT) AS claim_count,
+       list(claim_type ORDER BY s, claim_type) AS care_path, CAST(coalesce(sum(clm_pmt_amt), 0) AS DOUBLE) AS total_payment
+FROM j GROUP BY bene_id, n
+"""
+
 LATEST_SNAPSHOT_SQL = f"""
 SELECT bene_id, ref_year, state_code, sex_ident_cd, {sq.days('age_at_end_ref_yr')} AS age
 FROM (SELECT *, row_number() OVER (PARTITION BY bene_id ORDER BY ref_year DESC, state_code DESC,
@@ -199,6 +244,8 @@ FROM ic LEFT JOIN lt ON ic.bene_id = lt.bene_id
 WHERE ic.prvdr_num = 'Q40117'
 """
 
+INPATIENT_DRILLTHROUGH_SQL = f"SELECT * FROM ({PROVIDER_DRILLTHROUGH_SQL}) WHERE claim_type = 'Inpatient'"
+
 BENEFICIARY_CARE_SUMMARY_SQL = f"""
 WITH led AS ({finance.COST_LEDGER_SQL}), lt AS ({LATEST_SNAPSHOT_SQL}),
 ip AS ({INPATIENT_CLAIMS_SQL}), tr AS ({POST_ACUTE_TRANSFERS_SQL}),

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 from carelens.operators.collapse import HHA_CLAIMS_SQL, INPATIENT_CLAIMS_SQL
 from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
 
+
 def _zero():
     return F.lit(0).cast("decimal(28,2)")
 
@@ -49,15 +49,18 @@ def flagged_exposure(flagged: DataFrame) -> DataFrame:
 def complexity_exposure(inpatient: DataFrame, hha: DataFrame, factor: float = 5.0) -> DataFrame:
     """Payments and count of pooled inpatient and HHA claims above ``factor`` x the pooled mean lines.
 
-    The pooled mean is one number, read by the driver and applied as a
-    literal, so the filter runs map-side in a single pass.
+    Claims are added up by line count first. The mean and the exposure both
+    come from that small table, so the claims are read once.
     """
     pool = inpatient.select("clm_pmt_amt", "line_item_count").unionByName(
         hha.select("clm_pmt_amt", "line_item_count"))
-    mean = pool.agg(F.avg("line_item_count")).first()[0]
-    if mean is None:
-        return _exposure(pool.limit(0))
-    return _exposure(pool.filter(F.col("line_item_count") > F.lit(mean) * F.lit(factor)))
+    by_lines = pool.groupBy("line_item_count").agg(F.sum("clm_pmt_amt").alias("_paid"), F.count(F.lit(1)).alias("_n"))
+    everything = Window.partitionBy()
+    mean = F.sum(F.col("line_item_count") * F.col("_n")).over(everything) / F.sum("_n").over(everything)
+    return by_lines.withColumn("_mean", mean).filter(F.col("line_item_count") > F.col("_mean") * F.lit(factor)).agg(
+        F.coalesce(F.sum("_paid"), _zero()).cast("double").alias("revenue_at_risk"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("risk_claim_count"),
+    )
 
 
 def executive_kpis(institutional: DataFrame, inpatient: DataFrame, hha: DataFrame,

@@ -1,10 +1,9 @@
 """Revenue-cycle measure reports: by setting, by provider, by code and by month.
 
-Monthly series are built on a gap-free month spine (first to last month with
-a claim, empty months as 0), so period-over-period changes compare whole
-calendar months. The spine and the lag window run over monthly aggregates,
-a table bounded by the number of months in the claim period, never over
-claims.
+Monthly series have no gaps (first to last month with a claim, empty months
+as 0), so period-over-period changes compare whole calendar months. Gaps are
+filled and changes taken over monthly aggregates, a table bounded by the
+number of months in the claim period, never over claims.
 """
 
 from __future__ import annotations
@@ -69,19 +68,36 @@ def risk_by_denial_code(claims: DataFrame) -> DataFrame:
     )
 
 
-def month_spine(monthly: DataFrame, month_col: str = "month") -> DataFrame:
-    """Every calendar month from the first to the last month of ``monthly``."""
-    bounds = monthly.agg(F.min(month_col).alias("lo"), F.max(month_col).alias("hi"))
-    return bounds.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias(month_col)
+def provider_leakage_by_denial_code(claims: DataFrame, limit: int = 10) -> DataFrame:
+    """For each denial code, the providers with the largest revenue at risk under it."""
+    risk = (
+        claims.filter(m.denied() & F.col("prvdr_num").isNotNull())
+        .groupBy(F.col(m.CODE).alias("denial_code"), F.col("prvdr_num").alias("provider_id"))
+        .agg(m.revenue_at_risk().alias("_risk"), F.count(F.lit(1)).alias("claim_count"))
     )
+    place = F.row_number().over(Window.partitionBy("denial_code").orderBy(F.desc("_risk"), F.asc("provider_id")))
+    return risk.withColumn("position", place).filter(F.col("position") <= limit).select(
+        "denial_code", "position", "provider_id", F.col("_risk").cast("double").alias("revenue_at_risk"), "claim_count")
 
 
-def monthly(claims: DataFrame, *aggs: Column) -> DataFrame:
+def fill_months(per_month: DataFrame, by=()) -> DataFrame:
+    """``per_month`` with a row of nulls for each calendar month missing within a series.
+
+    ``by`` names the columns that tell series apart. Each month brings the
+    empty months up to the next one along, so the claims are read once.
+    """
+    following = F.lead("month").over(Window.partitionBy(*by).orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    values = [c for c in per_month.columns if c not in (*by, "month")]
+    months = per_month.withColumn("_months", F.sequence("month", until, F.expr("INTERVAL 1 MONTH")))
+    return months.select(*by, *values, F.posexplode("_months").alias("_gap", "month")).select(
+        *by, "month", *(F.when(F.col("_gap") == 0, F.col(c)).alias(c) for c in values))
+
+
+def monthly(claims: DataFrame, *aggs: Column, by=()) -> DataFrame:
     """Monthly aggregates over claims with a start date, gap-filled."""
     dated = claims.filter(F.col("clm_from_dt").isNotNull())
-    per_month = dated.groupBy(F.trunc("clm_from_dt", "month").alias("month")).agg(*aggs)
-    return month_spine(per_month).join(per_month, "month", "left")
+    return fill_months(dated.groupBy(*by, F.trunc("clm_from_dt", "month").alias("month")).agg(*aggs), by)
 
 
 def _change(col: str, scale: float) -> Column:
@@ -102,14 +118,16 @@ def mom_volume_change(claims: DataFrame) -> DataFrame:
     return monthly_claim_volume(claims).withColumn("mom_change", _change("claim_count", 1.0))
 
 
-def monthly_denial_trend(claims: DataFrame) -> DataFrame:
-    """Monthly claim volume beside the monthly denial rate in percentage points."""
+def monthly_denial_trend(claims: DataFrame, by=()) -> DataFrame:
+    """Monthly claim volume beside the monthly denial rate in percentage points, one series for each ``by``."""
     series = monthly(
         claims,
         F.count("clm_id").alias("claim_count"),
         m.denial_rate_pct().alias("denial_rate_pct"),
+        by=by,
     )
     return series.select(
+        *by,
         "month",
         F.coalesce("claim_count", F.lit(0)).cast("bigint").alias("claim_count"),
         F.coalesce("denial_rate_pct", F.lit(0.0)).alias("denial_rate_pct"),
@@ -263,6 +281,27 @@ SELECT provider_id, CAST(claims AS BIGINT) AS claims, CAST(b AS DOUBLE) AS total
 FROM p
 """
 
+PROVIDER_LEAKAGE_BY_DENIAL_CODE_SQL = f"""
+WITH {_IC},
+p AS (SELECT clm_mdcr_non_pmt_rsn_cd AS denial_code, prvdr_num AS provider_id, {_RISK} AS r, count(*) AS c
+      FROM ic WHERE clm_mdcr_non_pmt_rsn_cd IS NOT NULL AND prvdr_num IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT *, row_number() OVER (PARTITION BY denial_code ORDER BY r DESC, provider_id) AS n FROM p)
+SELECT denial_code, CAST(n AS INTEGER) AS position, provider_id, CAST(r AS DOUBLE) AS revenue_at_risk,
+       CAST(c AS BIGINT) AS claim_count
+FROM o WHERE n <= 10
+"""
+
+MONTHLY_TREND_BY_DENIAL_CODE_SQL = f"""
+WITH {_IC},
+per_month AS (SELECT clm_mdcr_non_pmt_rsn_cd AS denial_code, CAST(date_trunc('month', clm_from_dt) AS DATE) AS month,
+                     count(*) AS c, {_RATE} AS rate
+              FROM ic WHERE clm_from_dt IS NOT NULL AND clm_mdcr_non_pmt_rsn_cd IS NOT NULL GROUP BY 1, 2),
+spine AS (SELECT denial_code, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+          FROM per_month GROUP BY denial_code)
+SELECT denial_code, month, CAST(coalesce(c, 0) AS BIGINT) AS claim_count, coalesce(rate, 0.0) AS denial_rate_pct
+FROM spine LEFT JOIN per_month USING (denial_code, month)
+"""
+
 MEASURE_REPORT_BY_DENIAL_CODE_SQL = f"""
 WITH {_IC}
 SELECT clm_mdcr_non_pmt_rsn_cd AS denial_code, CAST({_BILLED} AS DOUBLE) AS total_billed,

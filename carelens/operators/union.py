@@ -70,16 +70,17 @@ def beneficiary_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def left_join_beneficiary(claims: DataFrame, beneficiaries: DataFrame, keys=("bene_id",)) -> DataFrame:
-    """Left join of claims to beneficiary rows, with claims lacking a ``bene_id`` kept aside.
+    """Left join of claims to beneficiary rows, with claims lacking a ``bene_id`` spread out.
 
     A NULL key never matches, and hashing sends every NULL to one shuffle
-    partition; those claims skip the join and come back with NULL
-    beneficiary columns, so a large share of unidentified claims cannot
-    pile up in one task.
+    partition. Those claims join on their own ``clm_id`` behind a character
+    that no beneficiary's id holds: they find no partner either, but a large
+    share of unidentified claims cannot pile up in one task.
     """
-    known = claims.filter(F.col("bene_id").isNotNull()).join(beneficiaries, list(keys), "left")
-    unknown = claims.filter(F.col("bene_id").isNull())
-    return known.unionByName(unknown, allowMissingColumns=True)
+    no_one = F.concat(F.lit("\0"), F.coalesce("clm_id", F.lit("")))
+    people = beneficiaries.withColumnRenamed("bene_id", "_person")
+    on = ["_person", *(k for k in keys if k != "bene_id")]
+    return claims.withColumn("_person", F.coalesce("bene_id", no_one)).join(people, on, "left").drop("_person")
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:

@@ -114,8 +114,21 @@ def executive_kpis(spark: SparkSession, data_dir: str, flagged: DataFrame | None
                                flagged)
 
 
+def _coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denied institutional claims with their ``denial_code``."""
+    return layer.institutional(spark, data_dir).filter(m.denied()).withColumn("denial_code", F.col(m.CODE))
+
+
 def measure_report_by_denial_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight measures per denial code over denied claims: the cross-filtered dashboard cards."""
-    claims = layer.institutional(spark, data_dir)
-    coded = claims.withColumn("denial_code", F.col("clm_mdcr_non_pmt_rsn_cd"))
-    return measures.measure_report(coded, by=("denial_code",), where=m.denied())
+    return measures.measure_report(_coded(spark, data_dir), by=("denial_code",))
+
+
+def provider_leakage_by_denial_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten providers with the largest revenue at risk for each denial code: the cross-filtered leakage chart."""
+    return measures.provider_leakage_by_denial_code(layer.institutional(spark, data_dir))
+
+
+def monthly_trend_by_denial_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly claim volume and denial rate for each denial code: the cross-filtered trend chart."""
+    return measures.monthly_denial_trend(_coded(spark, data_dir), by=("denial_code",))

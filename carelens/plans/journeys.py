@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.operators import journeys, union
+from carelens.operators import collapse, journeys, union
 from carelens.plans import layer
 from carelens.session import materialize
+from carelens.sources.tables import RawTables
 
 # Facility the drill-through opens on by default: the largest inpatient facility.
 DEFAULT_DRILL_PROVIDER = "Q40117"
@@ -36,6 +37,20 @@ def provider_drillthrough(spark: SparkSession, data_dir: str,
                                           layer.latest_snapshot(spark, data_dir), provider)
 
 
+def provider_drillthrough_by_setting(spark: SparkSession, data_dir: str, provider: str = DEFAULT_DRILL_PROVIDER,
+                                     setting: str = "inpatient") -> DataFrame:
+    """Claim records of one provider in one setting; the other settings' lines aren't read."""
+    claims = union.tag_union({setting: layer.claims(spark, data_dir, setting)}, union.INSTITUTIONAL_COLUMNS)
+    return journeys.provider_drillthrough(claims, layer.latest_snapshot(spark, data_dir), provider)
+
+
+def patient_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Institutional claims of each beneficiary joined into journeys without a gap of more than 30 days."""
+    lines = RawTables(spark, data_dir).lines
+    claims = {s: collapse.collapse_claims(lines(s), s, journeys.END_DATE) for s in union.INSTITUTIONAL_SETTINGS}
+    return journeys.patient_journeys(union.tag_union(claims, (*union.INSTITUTIONAL_COLUMNS, *journeys.END_DATE)))
+
+
 def beneficiary_care_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-beneficiary care summary.
 

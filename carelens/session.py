@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
@@ -71,6 +74,15 @@ def materialize(df):
     return cached
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder where the cluster keeps checkpoints, for tables that several jobs read.
+
+    A session without such a place gets a local temporary one, which only local runs can use.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="carelens-")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def release(*frames) -> None:
     """Free cached copies made by :func:`materialize` once nothing lazy reads them."""
     for df in frames:

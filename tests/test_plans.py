@@ -45,3 +45,20 @@ def test_no_job_plans_a_nested_loop_or_row_python(spark, small_dir):
         text = plan_text(job(spark, small_dir))
         for operator in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython"):
             assert operator not in text, (name, operator)
+
+
+def test_reports_read_each_table_once(spark, small_dir):
+    tables = {dashboard.monthly_denial_trend: 4, dashboard.period_variance: 4, dashboard.monthly_trend_by_denial_code: 4,
+              dashboard.complexity_exposure: 2, reports.state_yearly_spend: 6, journeys.provider_drillthrough: 5,
+              journeys.provider_drillthrough_by_setting: 2, journeys.patient_journeys: 4}
+    for job, n in tables.items():
+        assert plan_text(job(spark, small_dir)).count("FileScan parquet") == n, job.__name__
+
+
+def test_appeal_requests_collapse_only_the_chosen_claims(spark, small_dir):
+    from carelens.operators import appeals
+    from carelens.plans import layer
+
+    flagged = spark.createDataFrame([("B1", "C1", "Denied")], "bene_id string, clm_id string, risk_category string")
+    text = plan_text(appeals.appeal_requests(flagged, layer.claims(spark, small_dir, "inpatient")))
+    assert text.rindex("LeftSemi") > text.rindex("Aggregate(")  # deeper in the plan than the collapse

@@ -43,6 +43,8 @@ CASES = [
     (dashboard.monthly_claim_volume, measures.MONTHLY_CLAIM_VOLUME_SQL),
     (dashboard.mom_volume_change, measures.MOM_VOLUME_CHANGE_SQL),
     (dashboard.monthly_denial_trend, measures.MONTHLY_DENIAL_TREND_SQL),
+    (dashboard.provider_leakage_by_denial_code, measures.PROVIDER_LEAKAGE_BY_DENIAL_CODE_SQL),
+    (dashboard.monthly_trend_by_denial_code, measures.MONTHLY_TREND_BY_DENIAL_CODE_SQL),
     (dashboard.period_variance, measures.PERIOD_VARIANCE_SQL),
     (dashboard.provider_scorecard, measures.PROVIDER_SCORECARD_SQL),
     (dashboard.denial_frequency, trends.DENIAL_FREQUENCY_SQL),
@@ -57,6 +59,8 @@ CASES = [
     (journey_jobs.post_acute_transfers, journeys.POST_ACUTE_TRANSFERS_SQL),
     (journey_jobs.denied_claim_details, journeys.DENIED_CLAIM_DETAILS_SQL),
     (journey_jobs.provider_drillthrough, journeys.PROVIDER_DRILLTHROUGH_SQL),
+    (journey_jobs.provider_drillthrough_by_setting, journeys.INPATIENT_DRILLTHROUGH_SQL),
+    (journey_jobs.patient_journeys, journeys.PATIENT_JOURNEYS_SQL),
     (journey_jobs.beneficiary_care_summary, journeys.BENEFICIARY_CARE_SUMMARY_SQL),
     (audit_jobs.row_count_audit, audits.ROW_COUNT_AUDIT_SQL),
     (audit_jobs.payment_audit, audits.PAYMENT_AUDIT_SQL),
