@@ -21,11 +21,12 @@ from carelens.operators.cleaning import (
     clean_line_columns_sql,
     stack_beneficiary_years,
 )
-from carelens.sources.delimited import normalize_headers, read_claim_file, write_table
+from carelens.sources.delimited import normalize_headers, read_claim_file, read_scored_claims, write_table
 from carelens.sources.tables import BENEFICIARY_TABLE, CLAIM_LINE_TABLES, read_table, table_path
 from carelens.streaming import fs
 
 EXTRACT_DATASETS = tuple(CLAIM_LINE_TABLES.values()) + (BENEFICIARY_TABLE,)
+FLAGGED_TABLE = "flagged_claims"
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -93,6 +94,33 @@ def prepare_extracts(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str =
     return spark.createDataFrame(rows, "dataset string, rows_in bigint, rows_out bigint")
 
 
+def prepare_file_delivery(spark: SparkSession, raw_dir: str, out_dir: str, sep: str = "|", parallel: int = 4,
+                          mode: str = "errorifexists") -> DataFrame:
+    """Clean a delivery of text files and write one table per dataset, as :func:`prepare_extracts` does.
+
+    ``raw_dir`` holds claim extracts and one beneficiary file per year, each
+    delimited by ``sep``, and the comma-delimited sample ``flagged_claims``.
+    The years are stacked in one table. Whatever is missing is skipped.
+    Returns a row for each file read: dataset, ref_year (of a yearly file),
+    rows_in and rows_out, its rows in the written table.
+    """
+    raw_dir, counted = raw_dir.rstrip("/"), F.count(F.lit(1)).alias("n")
+    claims = prepare_extracts(spark, raw_dir, out_dir, datasets=tuple(CLAIM_LINE_TABLES.values()), parallel=parallel,
+                              source_format="delimited", sep=sep, mode=mode)
+    rows = [(r.dataset, None, r.rows_in, r.rows_out) for r in claims.collect()]
+    if years := _yearly_files(spark, raw_dir):
+        seen = {year: Observation() for year in years}
+        files = {year: read_claim_file(spark, path, sep).observe(seen[year], counted) for year, path in years.items()}
+        write_table(clean_dataset(stack_beneficiary_years(files), BENEFICIARY_TABLE), clean_table_path(out_dir, BENEFICIARY_TABLE), mode=mode)
+        kept = dict(read_clean_table(spark, out_dir, BENEFICIARY_TABLE).groupBy("REF_YEAR").count().collect())
+        rows += [(BENEFICIARY_TABLE, year, seen[year].get["n"], kept.get(year, 0)) for year in years]
+    if fs.exists(spark, f"{raw_dir}/{FLAGGED_TABLE}"):
+        sample = Observation()
+        write_table(read_scored_claims(spark, f"{raw_dir}/{FLAGGED_TABLE}").observe(sample, counted), clean_table_path(out_dir, FLAGGED_TABLE), mode=mode)
+        rows.append((FLAGGED_TABLE, None, sample.get["n"], read_clean_table(spark, out_dir, FLAGGED_TABLE).count()))
+    return spark.createDataFrame(rows, "dataset string, ref_year int, rows_in bigint, rows_out bigint")
+
+
 def clean_table_path(out_dir: str, dataset: str) -> str:
     return f"{out_dir.rstrip('/')}/clean_{dataset}"
 
