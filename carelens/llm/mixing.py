@@ -5,12 +5,16 @@ balanced ones stay closest to one copy of each document in relative entropy.
 They have the form ``exp(tilt * size)``, up to a largest rate, with one tilt
 for each source. The tilts solve a convex dual problem, here by Newton's
 method on a table of document sizes. Rates are then rounded into copies: the
-fractions decide, with a hash of each document as its draw, and one threshold
-for each source makes the copies add up to the target.
+fractions decide, with a hash of each document as its draw, in which order a
+source takes further copies. A copy longer than the words that its target still
+misses is passed over, and the next ones go on filling the gap.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +23,8 @@ from carelens.session import materialize
 
 #: Newton steps at most, the relative error of a source's words at which they end, and the largest tilt of a mean document.
 STEPS, TOLERANCE, MAX_TILT = 60, 1e-4, 50.0
-#: Parts of a source's documents by their draw; only one part is ever sorted.
+#: Parts of a source's copies by their place; only one part is ever sorted.
 BINS = 4096
-#: Single copies that may be added to each source in the end, the largest that fits first.
-LAST_COPIES = 3
 
 
 def n_words(text_col: str) -> Column:
@@ -88,53 +90,67 @@ def _rate(most: int) -> Column:
     return F.least(F.exp(F.least(exponent, F.lit(MAX_TILT))), F.lit(float(most)))
 
 
-def _order(most: int) -> Column:
-    """Place of a document, from 0 to 1, in which its source's fractions are rounded up; null without a fraction."""
-    part = _rate(most) - F.floor(_rate(most))
-    draw = (F.col("draw").bitwiseAND(F.lit(2**53 - 1)) + 0.5) / float(2**53)
-    return F.when(part > 0, draw / (draw + part))
-
+def _places(most: int) -> list[Column]:
+    """Places of a document's first to last copy in the order in which its source takes them.
 
-def _copies(most: int) -> Column:
-    rounded_up = F.coalesce((_order(most) < F.col("cut")) | F.col("cut").isNull() & _order(most).isNotNull(), F.lit(False))
-    return (F.floor(_rate(most)) + rounded_up.cast("long") + F.coalesce("more", F.lit(0))).cast("long")
+    They are null for copies that the whole part of the rate gives. The copy
+    for its fraction comes before any other, and first of all if the target is
+    out of reach without the document.
+    """
+    rate, draw = _rate(most), (F.col("draw").bitwiseAND(F.lit(2**53 - 1)) + 0.5) / float(2**53)
+    part, up = rate - F.floor(rate), F.ceil(rate)
+    needed = (most - F.floor(rate)) * F.col("size") > F.col("slack")
+    return [F.when((up == n) & (part > 0), draw / (draw + part) - needed.cast("int")).when((up < n) & (F.col("size") > 0), n - up + draw)
+            for n in range(1, most + 1)]
 
 
-def _with_plan(rows: DataFrame, plan: DataFrame, last: DataFrame) -> DataFrame:
-    last = last.withColumnRenamed("draw", "last_draw")
-    return _same_source(rows, plan, "left").join(last, F.col("draw") == F.col("last_draw"), "left").drop("last_draw")
+def _copies(most: int) -> Column:
+    def taken(place: Column) -> Column:
+        return F.exists("passes", lambda p: (place > p["after"]) & (place < p["before"]) & (F.col("size") <= p["room"]))
 
+    return reduce(add, (F.coalesce(taken(place), F.lit(False)).cast("long") for place in _places(most)), F.floor(_rate(most))).cast("long")
 
-def mixing_plan(rows: DataFrame, targets: DataFrame, most: int = 2) -> tuple[DataFrame, DataFrame]:
-    """What decides the copies of materialized ``rows`` (source, size, draw).
 
-    Returns the tilt and cut of each source, and the few documents that get
-    one copy more.
+def _next_pass(rows: DataFrame, state: DataFrame, most: int) -> DataFrame:
+    """``state`` after each source has taken, in order, the copies no longer than its gap, up to the first that the others leave no room for."""
+    copies = (_same_source(rows, broadcast_if_small(state)).filter(F.col("size") <= F.col("gap"))
+              .select("source", "size", "gap", "after", F.explode(F.array(*_places(most))).alias("place")).filter("place > after")
+              .withColumn("bin", F.floor(F.col("place") * (BINS / (most + 1)))))
+    over = F.sum("size").over(Window.partitionBy("source").orderBy("bin")) - F.col("gap")
+    crossing = (copies.groupBy("source", "gap", "bin").agg(F.sum("size").alias("size")).withColumn("over", over).filter("over > 0")
+                .groupBy("source").agg(F.min(F.struct("bin", (F.col("size") - F.col("over")).alias("room"))).alias("at"))
+                .select("source", F.col("at.bin").alias("cut_bin"), F.col("at.room").alias("room")))
+    in_bin = _same_source(copies.select("source", "size", "place", "bin"), broadcast_if_small(materialize(crossing))).filter("bin = cut_bin")
+    taken = F.sum("size").over(Window.partitionBy("source").orderBy("place"))
+    cuts = in_bin.withColumn("taken", taken).groupBy("source", "room").agg(
+        F.min(F.when(F.col("taken") > F.col("room"), F.col("place"))).alias("before"), F.max(F.when(F.col("taken") <= F.col("room"), F.col("taken"))).alias("taken"))
+    cuts = cuts.select("source", "before", (F.col("room") - F.coalesce("taken", F.lit(0))).alias("left"))
+    # Without a cut every copy that fits is taken, and the source is done.
+    before = F.coalesce("before", F.lit(float("inf")))
+    this = F.array(F.struct("after", before.alias("before"), F.col("gap").alias("room")))
+    return materialize(_same_source(state, cuts, "left").select(
+        "source", "mean", "tilt", "slack", F.coalesce("left", F.lit(0.0)).alias("gap"), before.alias("after"),
+        F.when(F.col("gap") > 0, F.concat("passes", this)).otherwise(F.col("passes")).alias("passes")))
+
+
+def mixing_plan(rows: DataFrame, targets: DataFrame, most: int = 2) -> DataFrame:
+    """What decides the copies of materialized ``rows`` (source, size, draw): the tilt of each source and its passes.
+
+    Passes end when no document with copies to spare fits into what its source
+    still misses. Each leaves out the copies too long for the gap before it, so
+    a few are enough.
     """
     sizes = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
-    tilts = broadcast_if_small(balance(sizes, targets, most))
-    rated = _same_source(rows, tilts).withColumns({"order": _order(most), "whole": F.floor(_rate(most)) * F.col("size")})
-    rated = rated.withColumn("bin", F.floor(F.col("order") * BINS))
-    bins = rated.groupBy("source", "target", "bin").agg(F.sum("whole").alias("whole"), F.sum("size").alias("size"))
-    by_bin = Window.partitionBy("source").orderBy("bin")
-    cum = F.sum(F.when(F.col("bin").isNotNull(), F.col("size")).otherwise(0)).over(by_bin)
-    budget = F.col("target") - F.sum("whole").over(Window.partitionBy("source"))
-    crossing = (bins.select("source", "bin", (budget - cum).alias("short"), "size").filter("bin is not null and short < 0")
-                .groupBy("source").agg(F.min(F.struct("bin", (F.col("short") + F.col("size")).alias("room"))).alias("at"))
-                .select("source", F.col("at.bin").alias("cut_bin"), F.col("at.room").alias("room")))
-    in_bin = _same_source(rated.select("source", "size", "order", "bin"), broadcast_if_small(materialize(crossing))).filter("bin = cut_bin")
-    taken = F.sum("size").over(Window.partitionBy("source").orderBy("order"))
-    cuts = in_bin.withColumn("taken", taken).filter("taken > room").groupBy("source").agg(F.min("order").alias("cut"))
-    plan = broadcast_if_small(materialize(_same_source(tilts, cuts, "left")))
-
-    last = rows.sparkSession.createDataFrame([], "draw long, more long")
-    for _ in range(LAST_COPIES):
-        mixed = _with_plan(rows, plan, last).withColumn("copies", _copies(most)).filter("target is not null")
-        gaps = mixed.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
-        fits = (_same_source(mixed, broadcast_if_small(materialize(gaps))).filter((F.col("copies") < most) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-                .groupBy("source").agg(F.max(F.struct("size", "draw")).alias("fit")).select("fit.draw", F.lit(1).cast("long").alias("more")))
-        last = broadcast_if_small(materialize(last.union(fits).groupBy("draw").agg(F.sum("more").alias("more"))))
-    return plan, last
+    tilts = balance(sizes, targets, most)
+    words = F.col("n") * F.col("size")
+    sums = (_same_source(sizes, broadcast_if_small(tilts)).groupBy("source", "target", "mean", "tilt")
+            .agg(F.sum(words).alias("words"), F.sum(words * F.floor(_rate(most))).alias("whole")))
+    state = materialize(sums.select(
+        "source", "mean", "tilt", (most * F.col("words") - F.col("target")).alias("slack"), (F.col("target") - F.col("whole")).alias("gap"),
+        F.lit(-1.0).alias("after"), F.array().cast("array<struct<after:double,before:double,room:double>>").alias("passes")))
+    while (state.agg(F.max("gap")).first()[0] or 0) > 0:
+        state = _next_pass(rows, state, most)
+    return broadcast_if_small(state.select("source", "mean", "tilt", "slack", "passes"))
 
 
 def _rows(docs: DataFrame, first: Column, id_col: str, source_col: str, text_col: str) -> DataFrame:
@@ -154,8 +170,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     """
     rows = materialize(_rows(docs, F.col(id_col).alias("doc_id"), id_col, source_col, text_col))
     targets = materialize(weighted_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most))
-    plan, last = mixing_plan(rows, targets, most)
-    mixed = _with_plan(rows, plan.drop("target"), last).withColumn("copies", _copies(most))
+    mixed = _same_source(rows, mixing_plan(rows, targets, most), "left").withColumn("copies", _copies(most))
     return _same_source(mixed, broadcast_if_small(targets)).select(
         F.col("doc_id").alias(id_col), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
@@ -165,6 +180,6 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     """``docs`` with each document as often as :func:`mix_sources` takes it; texts aren't shuffled."""
     rows = materialize(_rows(docs, F.col(id_col).alias("doc_id"), id_col, source_col, text_col))
     targets = materialize(weighted_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most))
-    plan, last = mixing_plan(rows, targets, most)
+    plan = mixing_plan(rows, targets, most)
     whole = _rows(docs, F.struct(*docs.columns).alias("document"), id_col, source_col, text_col)
-    return _with_plan(whole, plan, last).select("document", F.explode(F.array_repeat(F.lit(1), _copies(most).cast("int")))).select("document.*")
+    return _same_source(whole, plan, "left").select("document", F.explode(F.array_repeat(F.lit(1), _copies(most).cast("int")))).select("document.*")
