@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import exact_dedup, host_quality, language_model, line_dedup, mixing, packing, secrets, sharding, simhash, token_counts
+from carelens.llm import chat_format, conversation_repair, exact_dedup, host_quality, language_model, lexical_search, line_dedup, mixing, packing
+from carelens.llm import secrets, sharding, simhash, token_counts
 from carelens.llm.shared import read_documents, shared_folder
+from carelens.session import materialize
 
 #: Shards that a corpus is written to, and the version under which token counts are kept.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -81,3 +83,33 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document, and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(read_documents(spark, data_dir))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return lexical_search.search(read_documents(spark, data_dir), items)
+
+
+def repair_report(conv_ids: DataFrame, turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its cheapest edits, and a digest of it once repaired.
+
+    There is a row for each of ``conv_ids``, also for those without ``turns``.
+    """
+    repairs = materialize(conversation_repair.find_repairs(turns))
+    digests = conversation_repair.digest_turns(conversation_repair.repair_turns(turns, repairs)).withColumnRenamed("conv_id", "repaired_id")
+    found = repairs.join(digests, repairs["conv_id"].eqNullSafe(digests["repaired_id"]), "left").withColumnRenamed("conv_id", "found_id")
+    ids = conv_ids.select("conv_id").distinct()
+    counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return ids.join(found, ids["conv_id"].eqNullSafe(found["found_id"]), "left").select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def format_report(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation and of what the loss mask covers, read back from its formatted text."""
+    formatted = chat_format.format_conversations(turns.withColumn("parts", chat_format.text_part(F.col("text"))))
+    found = formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"), chat_format.read_turns(F.col("formatted")).alias("read"),
+                             chat_format.read_learned_text(F.col("formatted"), F.col("turns")).alias("learned"))
+    lines = F.array_join(F.transform("read", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return found.select("conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
