@@ -20,8 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.shared import unused_name
-
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Beginnings of control strings, of this template and of others that tokenizers know.
 CONTROLS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -98,7 +96,6 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor(),
     without a conversation form one of their own. Turns are written before
     they meet, so that a conversation's task only joins them.
     """
-    order = unused_name(turns, "place")
     parts = F.transform(F.coalesce(F.col(parts_col), F.array().cast(PARTS)), visitor.visit)
     role = escape(F.coalesce(F.col(role_col), F.lit("")))
     written = (turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"),
@@ -108,19 +105,19 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor(),
     head = F.length("role") + len(TURN) + len(TEXT)
     in_order = Window.partitionBy("conv").orderBy("turn", "role", "text")
     size = head + F.length("text") + len(END)
-    placed = written.withColumn(order, F.row_number().over(in_order)).withColumn(
+    placed = written.withColumn("place", F.row_number().over(in_order)).withColumn(
         "start", F.sum(size.cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size)
     begin = F.col("start") + head
     turn = F.struct("start", F.when(F.col("learned"), begin).alias("loss_start"), F.when(F.col("learned"), begin + F.length("text")).alias("loss_end"))
     whole = F.concat(F.lit(TURN), "role", F.lit(TEXT), "text", F.lit(END))
-    gathered = placed.groupBy("conv").agg(F.sort_array(F.collect_list(F.struct(order, whole.alias("whole"), turn.alias("turn"), "attachments"))).alias("all"))
+    gathered = placed.groupBy("conv").agg(F.sort_array(F.collect_list(F.struct("place", whole.alias("whole"), turn.alias("turn"), "attachments"))).alias("all"))
     return gathered.select(F.col("conv").alias(conv_col), F.array_join(F.transform("all", lambda t: t["whole"]), "").alias("formatted"),
                            F.transform("all", lambda t: t["turn"]).alias("turns"), F.flatten(F.transform("all", lambda t: t["attachments"])).alias("attachments"))
 
 
 def _pieces(formatted: Column) -> Column:
     """Each turn of a formatted text, from its role on."""
-    return F.slice(F.split(formatted, re.escape(TURN)), F.lit(2), F.greatest(F.size(F.split(formatted, re.escape(TURN))) - 1, F.lit(0)))
+    return F.slice(F.split(formatted, re.escape(TURN)), 2, 2**31 - 1)
 
 
 def read_turns(formatted: Column) -> Column:
