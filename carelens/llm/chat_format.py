@@ -117,7 +117,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor(),
 
 def _pieces(formatted: Column) -> Column:
     """Each turn of a formatted text, from its role on."""
-    return F.slice(F.split(formatted, re.escape(TURN)), 2, 2**31 - 1)
+    return F.slice(F.split(formatted, re.escape(TURN)), 2, 2**30)
 
 
 def read_turns(formatted: Column) -> Column:
