@@ -32,7 +32,7 @@ def _compacted_dir(table_dir: str) -> str:
 
 
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(n) for n in fs.list_names(spark, folder) if n.isdigit())
+    return sorted(int(n) for n in fs.list_written(spark, folder) if n.isdigit())
 
 
 def last_committed_batch(spark: SparkSession, table_dir: str) -> int | None:
