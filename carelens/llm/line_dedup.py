@@ -65,7 +65,7 @@ class LineRuns:
         self.spark, self.folder, self.min_chars, self.fanout = spark, folder.rstrip("/"), min_chars, fanout
 
     def _commits(self) -> list[str]:
-        return [name for name in fs.list_names(self.spark, f"{self.folder}/commits") if name.isdigit()]
+        return [name for name in fs.list_written(self.spark, f"{self.folder}/commits") if name.isdigit()]
 
     def state(self) -> dict:
         """``batches``: ids of the batches; ``runs``: [level, name] of the live runs."""

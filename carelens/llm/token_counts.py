@@ -52,7 +52,7 @@ class TokenRollup:
         new one. Returns false if the batch was committed before.
         """
         commit = f"{self.folder}/commits/{hashlib.sha256(batch_id.encode()).hexdigest()}"
-        if fs.exists(self.spark, commit):
+        if fs.has_text(self.spark, commit):
             return False
         signed = [df.select(*KEY, (F.col("n_tokens") * sign).alias("n_tokens"), F.lit(sign).cast("long").alias("n_docs"))
                   for df, sign in ((inserted, 1), (deleted, -1)) if df is not None]
@@ -65,8 +65,7 @@ class TokenRollup:
 
     def totals(self) -> DataFrame:
         """source, lang, tokenizer, n_docs and n_tokens, without groups whose documents are all gone."""
-        commits = fs.list_names(self.spark, f"{self.folder}/commits")
-        names = [fs.read_text(self.spark, f"{self.folder}/commits/{c}") for c in commits if not c.startswith(".")]
+        names = [fs.read_text(self.spark, f"{self.folder}/commits/{c}") for c in fs.list_written(self.spark, f"{self.folder}/commits")]
         if not names:
             return self.spark.createDataFrame([], "source string, lang string, tokenizer string, n_docs long, n_tokens long")
         return _summed(self.spark.read.parquet(*(f"{self.folder}/changes/{n}" for n in names))).filter("n_docs <> 0 or n_tokens <> 0")
