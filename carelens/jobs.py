@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from carelens.plans import anomaly, audits, clean_layer, dashboard, journeys, reports
+from carelens.plans import anomaly, audits, billing, clean_layer, dashboard, journeys, outlook, reports, stays
 from carelens.sources import views
 
 JOBS = {
@@ -73,5 +73,15 @@ JOBS = {
     "score_anomalies": anomaly.score_anomalies,
     "detect_anomalies": anomaly.detect_anomalies,
     "score_new_claims": anomaly.score_new_claims,
+    "daily_census": stays.daily_census,
+    "hospital_readmissions": stays.hospital_readmissions,
+    "last_fill_before_admission": stays.last_fill_before_admission,
+    "double_billed_services": billing.double_billed_services,
+    "frequent_code_pairs": billing.frequent_code_pairs,
+    "provider_payment_drift": billing.provider_payment_drift,
+    "claims_without_snapshot": billing.claims_without_snapshot,
+    "active_beneficiaries": outlook.active_beneficiaries,
+    "payment_runout": outlook.payment_runout,
+    "predict_denials": outlook.predict_denials,
     "publish_clean_layer": views.publish_clean_layer,
 }

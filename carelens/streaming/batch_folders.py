@@ -50,3 +50,13 @@ def read_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
     if not paths:
         return None
     return spark.read.option("basePath", table_dir.rstrip("/")).parquet(*paths).drop("attempt")
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """Last batch and path of the newest complete ``snapshot_batch=`` folder, which stands for all batches up to it."""
+    base = table_dir.rstrip("/")
+    done = []
+    for name in fs.list_names(spark, base):
+        if name.startswith("snapshot_batch=") and fs.exists(spark, f"{base}/{name}/_SUCCESS"):
+            done.append((int(name.split("=", 1)[1].split("-")[0]), f"{base}/{name}"))
+    return max(done) if done else None

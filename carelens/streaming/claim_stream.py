@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from carelens.operators.collapse import CLAIM_COLUMNS, CLAIM_KEY, claim_aggregates, claim_lines
-from carelens.streaming import batch_folders, fs
+from carelens.streaming import batch_folders
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -60,15 +60,6 @@ def start_claim_collapse(spark: SparkSession, source_dir: str, raw_schema: Struc
     return writer.start()
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    base = table_dir.rstrip("/")
-    done = []
-    for name in fs.list_names(spark, base):
-        if name.startswith("snapshot_batch=") and fs.exists(spark, f"{base}/{name}/_SUCCESS"):
-            done.append((int(name.split("=", 1)[1].split("-")[0]), f"{base}/{name}"))
-    return max(done) if done else None
-
-
 def current_claims(spark: SparkSession, table_dir: str, setting: str = "inpatient") -> DataFrame:
     """Newest version of every claim written by the stream.
 
@@ -77,7 +68,7 @@ def current_claims(spark: SparkSession, table_dir: str, setting: str = "inpatien
     """
     columns = [name for name, _ in CLAIM_COLUMNS[setting]] + ["line_item_count"]
     versions = batch_folders.read_batches(spark, table_dir)
-    snapshot = _latest_snapshot(spark, table_dir)
+    snapshot = batch_folders.latest_snapshot(spark, table_dir)
     if snapshot is not None:
         snap_id, path = snapshot
         base = spark.read.parquet(path).withColumn("batch_id", F.lit(snap_id).cast("long"))
@@ -102,7 +93,7 @@ def compact_claims(spark: SparkSession, table_dir: str, setting: str = "inpatien
     if not batches:
         return None
     last = max(int(p.rstrip("/").split("/")[-2][len("batch_id="):]) for p in batches)
-    snapshot = _latest_snapshot(spark, table_dir)
+    snapshot = batch_folders.latest_snapshot(spark, table_dir)
     if snapshot is not None and snapshot[0] >= last:
         return snapshot[0]
     target = f"{table_dir.rstrip('/')}/snapshot_batch={last}-{uuid.uuid4().hex[:8]}"

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -21,9 +21,9 @@ from carelens.sources.tables import CLAIM_LINE_TABLES
 from carelens.streaming import batch_folders
 
 
-def week_start(ts_col: str = "received_ts"):
-    """Monday on or before the date of a timestamp."""
-    return F.date_trunc("week", F.col(ts_col)).cast("date")
+def week_start(when: Column | str = "received_ts") -> Column:
+    """Monday on or before a date or the date of a timestamp."""
+    return F.date_trunc("week", when).cast("date")
 
 
 def weekly_partials(lines: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import pytest
 
-from carelens.operators import audits, cleaning, collapse, features, finance, journeys, kpis, measures, trends, union
-from carelens.plans import anomaly, audits as audit_jobs, clean_layer, dashboard, journeys as journey_jobs, reports
+from carelens.operators import audits, cleaning, collapse, features, finance, journeys, kpis, measures, runout, trends, union
+from carelens.operators import billing, stays
+from carelens.plans import anomaly, audits as audit_jobs, clean_layer, dashboard, journeys as journey_jobs, outlook, reports
+from carelens.plans import billing as billing_jobs, stays as stay_jobs
 from carelens.sources import views
 from carelens.streaming import drug_dedup, intake
 
@@ -71,6 +73,14 @@ CASES = [
     (anomaly.provider_payment_deviation, features.PROVIDER_PAYMENT_DEVIATION_SQL),
     (anomaly.claim_features, features.CLAIM_FEATURES_SQL),
     (anomaly.standardize_features, features.STANDARDIZE_FEATURES_SQL),
+    (stay_jobs.daily_census, stays.DAILY_CENSUS_SQL),
+    (stay_jobs.hospital_readmissions, stays.HOSPITAL_READMISSIONS_SQL),
+    (stay_jobs.last_fill_before_admission, stays.LAST_FILL_BEFORE_ADMISSION_SQL),
+    (billing_jobs.double_billed_services, billing.DOUBLE_BILLED_SERVICES_SQL),
+    (billing_jobs.frequent_code_pairs, billing.FREQUENT_CODE_PAIRS_SQL),
+    (billing_jobs.provider_payment_drift, billing.PROVIDER_PAYMENT_DRIFT_SQL),
+    (billing_jobs.claims_without_snapshot, billing.CLAIMS_WITHOUT_SNAPSHOT_SQL),
+    (outlook.payment_runout, runout.PAYMENT_RUNOUT_SQL),
     (views.publish_clean_layer, views.PUBLISHED_ROW_COUNTS_SQL),
 ]
 
