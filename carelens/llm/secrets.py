@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from re import _constants as op
 from re import _parser as parser
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.shared import broadcast_if_small, text_mark
@@ -120,36 +120,49 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str, text_col:
             .groupBy("doc_id", "mark").agg(F.collect_set("rule").alias("rules")))
 
 
-def _spans(text: Column, rule: Rule, number: int) -> Column:
-    """The matches of a rule as structs of start, number, end and name; in code points, the end exclusive."""
+def _pieces(text: Column, rule: Rule, number: int) -> Column:
+    """For each match of a rule, in order: number and place, the characters before it since the last one, its own, and whether it counts."""
     pattern = F.lit(rule.pattern)
-    pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    none = F.array().cast("array<struct<start:int,number:int,end:int,name:string>>")
+    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
+    return F.transform(F.filter(parts, lambda part: part["match"].isNotNull()), lambda part, place: F.struct(
+        F.lit(number).alias("number"), place.alias("place"), F.length(part["before"]).alias("before"), F.length(part["match"]).alias("size"),
+        (F.length(part["value"]) >= rule.min_chars).alias("counts")))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["before"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("number"), end.alias("end"), F.lit(rule.name).alias("name"))
-        found = F.when(F.length(piece["value"]) >= rule.min_chars, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
+def _spans(pieces: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """found_id, found_mark and all spans of each text that has any, from its pieces.
+
+    A running sum gives the places, so that a text with very many matches takes
+    as long as they are many. Rows that repeat a text have the same pieces.
+    """
+    once = pieces.groupBy("doc_id", "mark", "number", "place").agg(F.min("before").alias("before"), F.min("size").alias("size"), F.max("counts").alias("counts"))
+    so_far = Window.partitionBy("doc_id", "mark", "number").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("before") + F.col("size")).over(so_far).cast("int")
+    names = F.array(*(F.lit(rule.name) for rule in rules))
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "number", "end", F.get(names, F.col("number")).alias("name"))
+    return once.withColumn("end", end).filter("counts").groupBy(F.col("doc_id").alias("found_id"), F.col("mark").alias("found_mark")).agg(
+        F.array_sort(F.collect_list(span)).alias("spans"))
+
+
+def _joined(texts: DataFrame, found: DataFrame, weight: Column | None = None) -> DataFrame:
+    return texts.join(broadcast_if_small(found, weight=weight), F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("mark") == F.col("found_mark")), "left")
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
     """One row per document: ``id_col`` and spans, an array of (start, number, end, name) in order.
 
     number is the rule's place in ``rules``. A null text counts as empty. Rows
-    that repeat an id are searched each on its own.
+    that repeat an id are searched each on its own. An empty table has an empty
+    result.
     """
     indexed = tuple(rule for rule in rules if trigram_query(rule.pattern))
     found = materialize(candidates(docs, indexed, id_col, text_col)).select(
         F.col("doc_id").alias("found_id"), F.col("mark").alias("found_mark"), "rules")
-    texts = docs.select(F.col(id_col).alias("doc_id"), text_mark(text_col).alias("mark"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.join(broadcast_if_small(found), F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("mark") == F.col("found_mark")), "left")
+    ids = docs.select(F.col(id_col).alias("doc_id"), text_mark(text_col).alias("mark"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     each = []
     for number, rule in enumerate(rules):
         may = F.array_contains("rules", rule.name) if rule in indexed else F.regexp_like("text", F.lit(rule.pattern))
-        each.append(F.when(may, _spans(F.col("text"), rule, number)).otherwise(F.array()))
-    return texts.select(F.col("doc_id").alias(id_col), F.array_sort(F.concat(*each)).alias("spans"))
+        each.append(F.when(may, _pieces(F.col("text"), rule, number)).otherwise(F.array()))
+    spans = materialize(_spans(_joined(ids, found).select("doc_id", "mark", F.inline(F.concat(*each))), rules))
+    return _joined(ids.select("doc_id", "mark"), spans, F.size("spans")).select(F.col("doc_id").alias(id_col), F.coalesce("spans", F.array()).alias("spans"))
