@@ -49,7 +49,9 @@ def weighted_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), s
              .withColumn("weights_left", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
              .withColumn("level", F.col("left") / F.col("weights_left"))
              .withColumn("full", F.col("level") * F.col("weight") >= F.col("limit")))
-    level = F.min(F.when(~F.col("full"), F.struct(F.col("limit") / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"]
+    # The first source that stays below its limit tells how the rest is shared; ties go by source, as above.
+    first = F.struct(F.col("limit") / F.col("weight"), F.col("source").isNull(), "source", F.col("level").alias("level"))
+    level = F.min(F.when(~F.col("full"), first)).over(everything)["level"]
     return table.select("source", "source_size", F.when(F.col("full"), F.col("limit")).otherwise(level * F.col("weight")).alias("target"))
 
 
