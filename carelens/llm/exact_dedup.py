@@ -35,12 +35,20 @@ def powers(prime: int, base: int, n: int) -> np.ndarray:
     return out[:n]
 
 
-def polynomial_hash(data: bytes, before: int, prime: int, base: int, table: np.ndarray) -> int:
-    """The share of ``data`` in the hash of a text that has ``before`` bytes in front of it."""
+def polynomial_hash(data: bytes, prime: int, base: int, table: np.ndarray) -> int:
     values, total = np.frombuffer(data, dtype=np.uint8), 0
     for start in range(0, len(values), len(table)):
         block = values[start:start + len(table)].astype(np.int64) + 1
-        total += int(block @ table[:len(block)]) % prime * pow(base, before + start, prime)
+        total += int(block @ table[:len(block)]) % prime * pow(base, start, prime)
+    return total % prime
+
+
+def join_hashes(parts: Iterable[tuple[int, int]], prime: int, base: int) -> int:
+    """The hash of a text from the lengths and hashes of its parts in order; each is shifted by the bytes before it."""
+    before = total = 0
+    for n_bytes, part in parts:
+        total += part * pow(base, before, prime)
+        before += n_bytes
     return total % prime
 
 
@@ -48,21 +56,30 @@ def _hash_parts(polynomials) -> callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [(p, b, powers(p, b, BLOCK)) for p, b in polynomials]
         for batch in slices_by_size(batches, "part"):
-            texts, before = text_bytes(batch, "part"), batch.column("before").to_pylist()
-            hashes = [pa.array([polynomial_hash(t, n, *table) for t, n in zip(texts, before)], pa.int64()) for table in tables]
+            texts = text_bytes(batch, "part")
+            hashes = [pa.array([polynomial_hash(t, *table) for t in texts], pa.int64()) for table in tables]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in ("row_id", "doc_id", "mark", "sha256", "part_no")] + [pa.array(map(len, texts), pa.int64()), *hashes],
+                names=["row_id", "doc_id", "mark", "sha256", "part_no", "n_bytes", "h1", "h2"])
+    return run
+
+
+def _join_parts(polynomials) -> callable:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [[(p["n_bytes"], p["h1"], p["h2"]) for p in parts] for parts in batch.column("parts").to_pylist()]
+            hashes = [pa.array([join_hashes(((p[0], p[i]) for p in parts), *polynomial) for parts in texts], pa.int64())
+                      for i, polynomial in enumerate(polynomials, 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("row_id", "doc_id", "mark", "sha256")] + [pa.array(map(len, texts), pa.int64()), *hashes],
+                [batch.column(c) for c in ("row_id", "doc_id", "mark", "sha256")] + [pa.array([sum(p[0] for p in parts) for parts in texts], pa.int64()), *hashes],
                 names=["row_id", "doc_id", "mark", "sha256", "n_bytes", "h1", "h2"])
     return run
 
 
 def _parts(text: Column, part_chars: int) -> Column:
-    """The parts of a text, each with the number of bytes before it; an empty text has one."""
-    last = F.floor((F.greatest(F.length(text), F.lit(1)) - 1) / part_chars).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
-        i.alias("part_no"),
-        F.octet_length(text.substr(F.lit(1), i * part_chars)).cast("long").alias("before"),
-        text.substr(i * part_chars + 1, F.lit(part_chars)).alias("part")))
+    """The parts of a text in order, cut in one pass over it; an empty text has one."""
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{part_chars}}}"), F.lit(0))
+    return F.transform(F.when(F.length(text) > 0, parts).otherwise(F.array(F.lit(""))), lambda part, i: F.struct(i.alias("part_no"), part.alias("part")))
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -72,16 +89,16 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"), text_mark(text_col).alias("mark"),
         F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), SPACES, " ").alias("part"))
     rows = rows.withColumn("sha256", F.sha2("part", 256))
-    schema = (f"row_id long, doc_id {docs.schema[id_col].dataType.simpleString()}, mark long, sha256 string,"
-              " n_bytes long, h1 long, h2 long")
-    short = rows.filter(F.length("part") <= part_chars).withColumn("before", F.lit(0).cast("long"))
+    head = f"row_id long, doc_id {docs.schema[id_col].dataType.simpleString()}, mark long, sha256 string"
+    hashed, hash_parts = f"{head}, part_no int, n_bytes long, h1 long, h2 long", _hash_parts(polynomials)
+    short = rows.filter(F.length("part") <= part_chars).withColumn("part_no", F.lit(0))
     long = (rows.filter(F.length("part") > part_chars)
             .select("row_id", "doc_id", "mark", "sha256", F.explode(_parts(F.col("part"), part_chars)).alias("p"))
-            .select("row_id", "doc_id", "mark", "sha256", "p.*").repartition("row_id", "part_no").drop("part_no"))
-    hash_parts = _hash_parts(polynomials)
-    whole = (long.mapInArrow(hash_parts, schema).groupBy("row_id", "doc_id", "mark", "sha256")
-             .agg(F.sum("n_bytes").alias("n_bytes"), *((F.sum(h) % p).alias(h) for h, (p, _) in zip(("h1", "h2"), polynomials))))
-    return short.mapInArrow(hash_parts, schema).unionByName(whole)
+            .select("row_id", "doc_id", "mark", "sha256", "p.*").repartition("row_id", "part_no"))
+    whole = (long.mapInArrow(hash_parts, hashed).groupBy("row_id", "doc_id", "mark", "sha256")
+             .agg(F.array_sort(F.collect_list(F.struct("part_no", "n_bytes", "h1", "h2"))).alias("parts"))
+             .mapInArrow(_join_parts(polynomials), f"{head}, n_bytes long, h1 long, h2 long"))
+    return short.mapInArrow(hash_parts, hashed).drop("part_no").unionByName(whole)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -13,6 +13,8 @@ from carelens.session import materialize
 #: Shards that a corpus is written to, and the version under which token counts are kept.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 TOKENIZER_VERSION = "word_bpe_49k"
+#: Parts in which the token totals take in a table.
+LOADS = 4
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +48,18 @@ def place_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source and language, from a rollup that takes in the table as its first batch."""
+    """Documents and tokens by source and language, from a rollup that takes in the table in parts.
+
+    One part comes a second time and changes nothing. Another one is taken back
+    and counted anew, as revised documents are.
+    """
     rollup = token_counts.TokenRollup(spark, shared_folder(spark, "token-counts"))
-    rollup.commit("documents", inserted=token_counts.count_tokens(read_documents(spark, data_dir), TOKENIZER_VERSION))
+    docs, part = read_documents(spark, data_dir), F.pmod(F.xxhash64("doc_id"), F.lit(LOADS))
+    for number in range(LOADS):
+        counted = token_counts.count_tokens(docs.filter(part == number), TOKENIZER_VERSION)
+        rollup.commit(f"part {number}", inserted=counted)
+    rollup.commit("part 0", inserted=counted)
+    rollup.commit("revised", inserted=counted, deleted=counted)
     return rollup.totals()
 
 
