@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.money import MONEY
@@ -19,9 +19,10 @@ from carelens.operators import collapse, features
 from carelens.operators.cleaning import (
     CLAIM_LINE_COLUMNS,
     CLEAN_DRUG_EVENTS_SQL,
-    clean_claim_lines,
     clean_line_columns_sql,
+    convert_line_values,
 )
+from carelens.operators.deliveries import line_digest
 from carelens.operators.union import INSTITUTIONAL_CLAIMS_SQL
 
 
@@ -83,33 +84,29 @@ AMOUNT_CHECKS = (
 
 
 def cleaning_audit(raw_lines: dict[str, DataFrame]) -> DataFrame:
-    """What line cleaning does to each extract: ids missing, negatives, repeats removed, rows kept."""
+    """What line cleaning does to each extract: ids missing, negatives, repeats removed, rows kept.
+
+    Each extract is read once. Lines are grouped by a digest of their cleaned
+    values, with the checks of the raw ones as sums, so that no whole line is
+    shuffled. Lines without a claim id share the group without a digest.
+    """
     parts = []
     for name, lines in raw_lines.items():
-        ident = null_tokens_to_null("clm_id").isNotNull()
-        negatives = [
-            (F.count_if(ident & (parse_decimal(null_tokens_to_null(col), MONEY) < 0))
-             if col in lines.columns else F.lit(0)).cast("bigint").alias(label)
-            for label, col in AMOUNT_CHECKS
-        ]
-        raw = lines.agg(
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(~ident).alias("missing_claim_id"),
-            *negatives,
-        )
-        out = clean_claim_lines(lines).agg(F.count(F.lit(1)).alias("rows_out"))
-        # two one-row aggregates folded into one row
-        both = raw.unionByName(out, allowMissingColumns=True)
-        both = both.agg(*[F.max(c).alias(c) for c in both.columns])
-        parts.append(both.select(
-            F.lit(name).alias("dataset"),
-            "rows_in",
-            F.col("missing_claim_id").cast("bigint").alias("missing_claim_id"),
-            *[label for label, _ in AMOUNT_CHECKS],
-            (F.col("rows_in") - F.col("missing_claim_id") - F.col("rows_out")).cast("bigint").alias(
-                "duplicates_removed"),
-            "rows_out",
-        ))
+        checks = {"_identified": null_tokens_to_null("clm_id").isNotNull()} | {
+            label: (parse_decimal(null_tokens_to_null(col), MONEY) < 0) if col in lines.columns else F.lit(False) for label, col in AMOUNT_CHECKS}
+        cleaned = lines.withColumns(checks).transform(convert_line_values)
+        groups = cleaned.groupBy(F.when(F.col("_identified"), line_digest(lines.columns)).alias("line")).agg(
+            F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("_identified") & F.col(label)).alias(label) for label, _ in AMOUNT_CHECKS))
+
+        def total(value: Column) -> Column:
+            return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+        no_id = F.when(F.col("line").isNull(), F.col("n"))
+        parts.append(groups.agg(
+            total(F.col("n")).alias("rows_in"), total(no_id).alias("missing_claim_id"), *(total(F.col(label)).alias(label) for label, _ in AMOUNT_CHECKS),
+            F.count("line").alias("rows_out")).select(
+            F.lit(name).alias("dataset"), "rows_in", "missing_claim_id", *(label for label, _ in AMOUNT_CHECKS),
+            (F.col("rows_in") - F.col("missing_claim_id") - F.col("rows_out")).alias("duplicates_removed"), "rows_out"))
     return _union(parts)
 
 

@@ -79,6 +79,11 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def convert_line_values(lines: DataFrame) -> DataFrame:
+    """Null tokens, amounts and dates converted, every line kept."""
+    return lines.transform(replace_null_tokens).transform(sanitize_amounts).transform(standardize_dates)
+
+
 def clean_claim_lines(lines: DataFrame) -> DataFrame:
     """Null tokens, missing ids, amounts, dates, then exact repeats, in that order.
 
