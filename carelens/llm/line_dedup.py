@@ -2,6 +2,8 @@
 
 Each batch of documents adds one run: a Parquet folder of its line hashes,
 sorted, with the number of documents and the largest id that hold the line.
+A merge anti-join with the earlier runs tells new lines from those that are
+known; the run adds the first as entries and the others as changes of counts.
 When a level has ``fanout`` runs they are merged into one run of the next
 level, so a store of many batches stays a few runs.
 """
@@ -23,6 +25,10 @@ from carelens.session import materialize
 from carelens.streaming import fs
 
 
+#: A line that so many documents hold is looked up by broadcast, so that they don't meet in one task.
+COMMON_DOCS = 1000
+
+
 def line_hash(line: bytes, min_chars: int) -> bytes | None:
     """Hash of a line without white space at its ends and with A-Z in lower case; none below ``min_chars``."""
     key = line.strip().lower()
@@ -49,7 +55,7 @@ def line_hashes(docs: DataFrame, id_col: str, text_col: str, min_chars: int) ->
 
 
 def _merged(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id"))
+    return lines.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id"), F.max("is_new").alias("is_new"))
 
 
 class LineRuns:
@@ -85,33 +91,47 @@ class LineRuns:
         number, state = len(self._commits()), self.state()
         if batch_id in state["batches"]:
             return
-        lines = line_hashes(docs, id_col, text_col, self.min_chars)
-        runs = [*state["runs"], [0, self._write(lines.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id")))]]
+        lines = line_hashes(docs, id_col, text_col, self.min_chars).groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
+        runs = [*state["runs"], [0, self._write(self._told_apart(lines, [name for _, name in state["runs"]]))]]
         level = 0
         while len(full := [name for at, name in runs if at == level]) >= self.fanout:
             runs = [run for run in runs if run[0] != level] + [[level + 1, self._write(_merged(self._read(full)))]]
             level += 1
         fs.write_text(self.spark, f"{self.folder}/commits/{number:09d}", json.dumps({"batches": [*state["batches"], batch_id], "runs": runs}))
 
+    def _told_apart(self, lines: DataFrame, names: list[str]) -> DataFrame:
+        """``lines`` with is_new: whether no run has an entry for the line yet."""
+        if not names:
+            return lines.withColumn("is_new", F.lit(True))
+        known = self._read(names).filter("is_new").select(F.col("line").alias("known"))  # one entry for each line
+        return lines.join(known.hint("merge"), lines["line"] == known["known"], "left").withColumn("is_new", F.col("known").isNull()).drop("known")
+
+    def n_lines(self) -> int:
+        """Distinct lines of all batches, counted without merging the runs."""
+        names = [name for _, name in self.state()["runs"]]
+        return self._read(names).filter("is_new").count() if names else 0
+
     def repeated(self, min_docs: int) -> DataFrame:
         """Lines that at least ``min_docs`` documents of all batches hold: line, n_docs, last_id."""
         names = [name for _, name in self.state()["runs"]]
-        return _merged(self._read(names)).filter(F.col("n_docs") >= min_docs)
+        return _merged(self._read(names)).filter(F.col("n_docs") >= min_docs).drop("is_new")
 
     def strip(self, docs: DataFrame, min_docs: int = 5, id_col: str = "doc_id", text_col: str = "text",
               counts: tuple[str, str] | None = None) -> DataFrame:
         """``docs`` without the lines that :meth:`repeated` lists, except in the document with the largest id.
 
-        The documents' line hashes are merge-joined with the runs; lines that
-        find no partner stay, in order. All columns are returned; ``counts``
+        The documents' line hashes are merge-joined with the runs, very common
+        lines apart from the others; those that find no partner stay, in order. All columns are returned; ``counts``
         names two more, for the lines before and the lines dropped. A null
         text becomes an empty one. Rows that repeat an id count as documents
         of their own and share its fate; a null id is never the largest
         unless no other holds the line.
         """
-        lines = line_hashes(docs, id_col, text_col, self.min_chars)
+        lines, repeated = materialize(line_hashes(docs, id_col, text_col, self.min_chars)), materialize(self.repeated(min_docs))
+        common = broadcast_if_small(repeated.filter(F.col("n_docs") >= COMMON_DOCS))
+        others = lines.join(common, "line", "left_anti").join(repeated.filter(F.col("n_docs") < COMMON_DOCS).hint("merge"), "line")
         dropped = materialize(
-            lines.join(self.repeated(min_docs).hint("merge"), "line").filter(~F.col("doc_id").eqNullSafe(F.col("last_id")))
+            lines.join(common, "line").unionByName(others).filter(~F.col("doc_id").eqNullSafe(F.col("last_id")))
             .groupBy(F.col("doc_id").alias("dropped_id"), F.col("mark").alias("dropped_mark")).agg(F.collect_set("line").alias("dropped")))
         dropped = broadcast_if_small(dropped, weight=F.size("dropped"))
         extra, min_chars = unused_name(docs, "dropped"), self.min_chars

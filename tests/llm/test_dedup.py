@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+from carelens.llm import line_dedup
 from carelens.llm.components import connected_components
 from carelens.llm.exact_dedup import exact_duplicates
 from carelens.llm.line_dedup import LineRuns, add_in_batches
@@ -63,8 +64,9 @@ def expected_lines(rows, min_docs):
     return out
 
 
-@pytest.mark.parametrize("min_docs", [2, 5])
-def test_repeated_lines(spark, odd_docs, odd_rows, min_docs):
+@pytest.mark.parametrize("min_docs,common_docs", [(2, 1000), (5, 1000), (2, 4)])
+def test_repeated_lines(spark, odd_docs, odd_rows, monkeypatch, min_docs, common_docs):
+    monkeypatch.setattr(line_dedup, "COMMON_DOCS", common_docs)
     runs = LineRuns(spark, shared_folder(spark, "runs"), fanout=2)
     add_in_batches(runs, odd_docs, batches=3)
     found = runs.strip(odd_docs, min_docs, counts=("before", "gone"))
@@ -81,6 +83,7 @@ def test_line_runs_merge_by_level_and_count_a_batch_once(spark, odd_docs):
     assert sorted(level for level, _ in state["runs"]) == [0, 1]
     one = LineRuns(spark, shared_folder(spark, "runs"))
     one.add("a", odd_docs)
+    assert runs.n_lines() == one.n_lines() == one.repeated(1).count()
     assert ({r.line: r.n_docs for r in runs.repeated(1).collect()} == {r.line: 3 * r.n_docs for r in one.repeated(1).collect()})
 
 
