@@ -27,6 +27,7 @@ JOBS = {
     "yearly_spend": reports.yearly_spend,
     "approx_yearly_spend": reports.approx_yearly_spend,
     "state_yearly_spend": reports.state_yearly_spend,
+    "spend_subtotals": reports.spend_subtotals,
     "provider_revenue_gap": reports.provider_revenue_gap,
     "top_inpatient_providers": reports.top_inpatient_providers,
     "top_denial_codes": reports.top_denial_codes,

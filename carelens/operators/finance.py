@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import duckdb_sql as sq
@@ -216,24 +216,54 @@ def approx_yearly_spend(claims: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def state_yearly_spend(claims: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Claims and payments per beneficiary state, start year and setting.
+def with_state(claims: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Claims with the state of their beneficiary's snapshot for the claim's own start year.
 
-    A claim takes the state of its beneficiary's snapshot for the claim's
-    own start year. Snapshot copies are collapsed to one row per
-    (bene_id, ref_year) before the join, so the join cannot fan out.
+    Snapshot copies are collapsed to one row per (bene_id, ref_year) before
+    the join, so the join cannot fan out.
     """
     states = snapshots.groupBy("bene_id", F.col("ref_year").alias("_year")).agg(
         F.max("state_code").alias("state_code"))
     dated = claims.withColumn("_year", F.year("clm_from_dt"))
-    joined = left_join_beneficiary(dated, states, ("bene_id", "_year"))
+    return left_join_beneficiary(dated, states, ("bene_id", "_year"))
+
+
+def state_yearly_spend(claims: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Claims and payments per beneficiary state, start year and setting."""
     return (
-        joined.groupBy("state_code", claim_year().alias("claim_year"), "claim_type")
+        with_state(claims, snapshots).groupBy("state_code", claim_year().alias("claim_year"), "claim_type")
         .agg(F.count_distinct("clm_id").alias("total_claims"),
              round_half_away(F.sum("clm_pmt_amt")).alias("total_payment"))
     )
 
 
+def spend_subtotals(claims: DataFrame, by: tuple[str, ...] = ("claim_year", "claim_type", "state_code")) -> DataFrame:
+    """Claims and payments for each group of ``by``, with subtotals that drop its columns from the last one on.
+
+    ``level`` tells how many of the columns a row is for: 0 is the grand total.
+    A null in one of them is a group of claims without that value, a null
+    after them belongs to the subtotal.
+
+    A claim id can occur in several groups and counts once in each row. The
+    claims are shuffled once, by id, and one sort marks the first row of an
+    id in every level's group. Subtotals then only add up marks, instead of
+    comparing ids once more for every level.
+    """
+    ids = claims.repartition("clm_id")
+    for level in range(len(by) + 1):
+        split = min(level, len(by) - 1)
+        group = Window.partitionBy("clm_id", *by[:split]).orderBy(*by[split:])
+        first = F.lit(1) if level == split else F.rank().over(group)  # all columns: the first of each tie
+        ids = ids.withColumn(f"_first_{level}", (F.row_number().over(group) == first).cast("long"))
+    dropped = F.grouping_id()
+    rows = ids.rollup(*by).agg(dropped.alias("_dropped"), F.sum("clm_pmt_amt").alias("_paid"),
+                               *(F.sum(f"_first_{level}").alias(f"_ids_{level}") for level in range(len(by) + 1)))
+    level = F.lit(len(by)) - F.bit_count("_dropped")
+    counts = F.array(*(f"_ids_{level}" for level in range(len(by) + 1)))
+    return rows.select(level.alias("level"), *by, F.coalesce(F.get(counts, level), F.lit(0)).alias("total_claims"),
+                       round_half_away(F.col("_paid")).alias("total_payment"))
+
+
 def provider_revenue_gap(claims_by_setting: dict[str, DataFrame],
                          settings=("inpatient", "snf"), limit: int = 25) -> DataFrame:
     """Providers with the largest gap between billed charges and payments."""
@@ -400,6 +430,16 @@ FROM allc LEFT JOIN st ON allc.bene_id = st.bene_id AND year(allc.clm_from_dt) =
 GROUP BY 1, 2, 3
 """
 
+SPEND_SUBTOTALS_SQL = f"""
+WITH {_ALL},
+st AS (SELECT bene_id, ref_year, max(state_code) AS state_code FROM beneficiary_years GROUP BY 1, 2),
+c AS (SELECT strftime(clm_from_dt, '%Y') AS claim_year, claim_type, st.state_code, clm_id, clm_pmt_amt
+      FROM allc LEFT JOIN st ON allc.bene_id = st.bene_id AND year(allc.clm_from_dt) = st.ref_year)
+SELECT 3 - bit_count(grouping(claim_year, claim_type, state_code)) AS level, claim_year, claim_type, state_code,
+       CAST(count(DISTINCT clm_id) AS BIGINT) AS total_claims, {sq.round2('sum(clm_pmt_amt)')} AS total_payment
+FROM c GROUP BY ROLLUP (claim_year, claim_type, state_code)
+"""
+
 PROVIDER_REVENUE_GAP_SQL = f"""
 WITH u AS (SELECT prvdr_num, clm_pmt_amt, clm_tot_chrg_amt, 'Inpatient' AS claim_type
            FROM ({collapse.INPATIENT_CLAIMS_SQL})

@@ -59,6 +59,12 @@ def state_yearly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         layer.snapshots(spark, data_dir))
 
 
+def spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and payments by year, setting and state, with subtotals at every level."""
+    claims = finance.all_settings_union(layer.claims_by_setting(spark, data_dir, ALL_SETTINGS))
+    return finance.spend_subtotals(finance.with_state(claims, layer.snapshots(spark, data_dir)).withColumn("claim_year", finance.claim_year()))
+
+
 def provider_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers with the largest billed-minus-paid gap, inpatient and SNF."""
     return finance.provider_revenue_gap(layer.claims_by_setting(spark, data_dir, ("inpatient", "snf")))

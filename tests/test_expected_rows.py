@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from carelens.operators import anomaly_model, journeys, kpis, measures
+from carelens.operators import anomaly_model, finance, journeys, kpis, measures
 
 COLUMNS = ("bene_id string, clm_id string, prvdr_num string, clm_from_dt date, clm_pmt_amt decimal(18,2), "
            "clm_tot_chrg_amt decimal(18,2), clm_mdcr_non_pmt_rsn_cd string, line_item_count bigint, claim_type string")
@@ -102,3 +102,16 @@ def test_stored_model_scores_new_claims(spark, tmp_path):
     assert (got["N1"].anomaly_score, got["N2"].anomaly_score) == (1, -1)
     alone = anomaly_model.score_claims(new.filter("clm_id = 'N2'"), str(tmp_path / "model")).collect()
     assert alone == [got["N2"]]
+
+
+def test_subtotals_count_an_id_once_in_each_row(spark):
+    made_up = [("2020", "SNF", "05", "1", "1.00"), ("2020", "SNF", None, "1", "2.00"), ("2020", "HHA", "05", "1", None), (None, "SNF", "05", "2", "0.10")]
+    spend = spark.createDataFrame([(*r[:4], money(r[4])) for r in made_up], "claim_year string, claim_type string, state_code string, clm_id string, clm_pmt_amt decimal(18,2)")
+    found = {(r.level, r.claim_year, r.claim_type, r.state_code): (r.total_claims, r.total_payment) for r in finance.spend_subtotals(spend).collect()}
+    assert found == {
+        (0, None, None, None): (2, 3.1), (1, "2020", None, None): (1, 3.0), (1, None, None, None): (1, 0.1),
+        (2, "2020", "SNF", None): (1, 3.0), (2, "2020", "HHA", None): (1, None), (2, None, "SNF", None): (1, 0.1),
+        (3, "2020", "SNF", "05"): (1, 1.0), (3, "2020", "SNF", None): (1, 2.0), (3, "2020", "HHA", "05"): (1, None), (3, None, "SNF", "05"): (1, 0.1)}
+    by_type = finance.spend_subtotals(spend, ("claim_type",)).collect()
+    assert sorted((r.level, r.claim_type or "", r.total_claims) for r in by_type) == [(0, "", 2), (1, "HHA", 1), (1, "SNF", 2)]
+    assert [tuple(r) for r in finance.spend_subtotals(spend.limit(0)).collect()] in ([], [(0, None, None, None, 0, None)])

@@ -32,6 +32,7 @@ CASES = [
     (reports.costliest_beneficiaries, finance.COSTLIEST_BENEFICIARIES_SQL),
     (reports.yearly_spend, finance.YEARLY_SPEND_SQL),
     (reports.state_yearly_spend, finance.STATE_YEARLY_SPEND_SQL),
+    (reports.spend_subtotals, finance.SPEND_SUBTOTALS_SQL),
     (reports.provider_revenue_gap, finance.PROVIDER_REVENUE_GAP_SQL),
     (reports.top_inpatient_providers, finance.TOP_INPATIENT_PROVIDERS_SQL),
     (reports.top_denial_codes, finance.TOP_DENIAL_CODES_SQL),
