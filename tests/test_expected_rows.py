@@ -114,4 +114,4 @@ def test_subtotals_count_an_id_once_in_each_row(spark):
         (3, "2020", "SNF", "05"): (1, 1.0), (3, "2020", "SNF", None): (1, 2.0), (3, "2020", "HHA", "05"): (1, None), (3, None, "SNF", "05"): (1, 0.1)}
     by_type = finance.spend_subtotals(spend, ("claim_type",)).collect()
     assert sorted((r.level, r.claim_type or "", r.total_claims) for r in by_type) == [(0, "", 2), (1, "HHA", 1), (1, "SNF", 2)]
-    assert [tuple(r) for r in finance.spend_subtotals(spend.limit(0)).collect()] in ([], [(0, None, None, None, 0, None)])
+    assert finance.spend_subtotals(spend.limit(0)).count() == 0
