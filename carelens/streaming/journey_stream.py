@@ -13,6 +13,7 @@ changed. The table of journeys is the newest version of each person.
 from __future__ import annotations
 
 import sys
+import uuid
 from datetime import date, timedelta
 from functools import reduce
 
@@ -125,14 +126,32 @@ def start_journeys(spark: SparkSession, sources: dict[str, tuple[str, StructType
     return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
 
 
+def _newest_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Each person's closed journeys as last written, from the newest snapshot and the batches after it."""
+    versions, snapshot = batch_folders.read_batches(spark, table_dir), batch_folders.latest_snapshot(spark, table_dir)
+    if versions is None:
+        return None
+    if snapshot is not None:
+        stored = spark.read.parquet(snapshot[1]).withColumn("batch_id", F.lit(snapshot[0]))
+        versions = versions.filter(F.col("batch_id") > snapshot[0]).unionByName(stored)
+    newest = F.max("batch_id").over(Window.partitionBy("patient_id"))
+    return versions.withColumn("newest", newest).filter("batch_id = newest and journey_start is not null").drop("batch_id", "newest")
+
+
+def compact_journeys(spark: SparkSession, table_dir: str) -> None:
+    """Write the closed journeys as a snapshot, so that later reads skip the batches before it. Run it while the stream is stopped."""
+    versions = _newest_versions(spark, table_dir)
+    if versions is not None:
+        last = max(int(path.rstrip("/").split("/")[-2][len("batch_id="):]) for path in batch_folders.committed_paths(spark, table_dir))
+        versions.write.parquet(f"{table_dir.rstrip('/')}/snapshot_batch={last}-{uuid.uuid4().hex[:8]}")
+
+
 def closed_journeys(spark: SparkSession, table_dir: str) -> DataFrame:
     """The journeys that are closed by now, with the columns of the batch report; none before the first batch."""
-    versions = batch_folders.read_batches(spark, table_dir)
+    versions = _newest_versions(spark, table_dir)
     if versions is None:
         return spark.createDataFrame([], JOURNEY)
-    newest = F.max("batch_id").over(Window.partitionBy("patient_id"))
-    return versions.withColumn("newest", newest).filter("batch_id = newest and journey_start is not null").select(
-        "patient_id", "journey_start", "journey_end", "claim_count", "care_path", (F.col("paid_cents") / 100).alias("total_payment"))
+    return versions.select("patient_id", "journey_start", "journey_end", "claim_count", "care_path", (F.col("paid_cents") / 100).alias("total_payment"))
 
 
 # SQL statement of the closed journeys over the raw tables, used to check them.

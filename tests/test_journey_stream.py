@@ -17,6 +17,7 @@ def run(spark, tmp_path, rows):
 
 
 def test_late_lines_extend_join_and_reopen_journeys(spark, tmp_path):
+    journey_stream.compact_journeys(spark, f"{tmp_path}/out")
     assert journey_stream.closed_journeys(spark, f"{tmp_path}/out").count() == 0
     first = [("A", "1", "2020-01-01", "2020-01-05", "1.10", datetime(2020, 1, 6)), ("A", "1", "2020-01-01", None, "2.20", datetime(2020, 1, 6)),
              (None, "9", "2020-01-01", None, "5", datetime(2020, 1, 6)), ("C", "8", "no date", None, "5", datetime(2020, 1, 6)),
@@ -26,6 +27,7 @@ def test_late_lines_extend_join_and_reopen_journeys(spark, tmp_path):
     b = ("B", date(2020, 1, 20), date(2020, 1, 20), 1, 0.0)
     assert run(spark, tmp_path, [("E", "7", "2020-02-04", None, "1", datetime(2020, 2, 5))]) == [a]
     assert run(spark, tmp_path, [("A", "3", "2020-03-01", "2020-03-02", "3", datetime(2020, 3, 3))]) == [a, b]
+    journey_stream.compact_journeys(spark, f"{tmp_path}/out")
     # A late claim 30 days after the first journey reaches the second one, which is still open.
     assert run(spark, tmp_path, [("A", "4", "2020-02-04", None, "4", datetime(2020, 3, 4))]) == [b]
     # Received long before the last lines, and counted all the same; nothing else moves the clock.
