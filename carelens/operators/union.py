@@ -76,9 +76,13 @@ def left_join_beneficiary(claims: DataFrame, beneficiaries: DataFrame, keys=("be
     partition. Those claims join on their own ``clm_id`` behind a character
     that no beneficiary's id holds: they find no partner either, but a large
     share of unidentified claims cannot pile up in one task.
+
+    Both sides are sorted and merged. Beneficiary files compress so well that
+    Spark takes millions of people for a small table and would broadcast them,
+    so that each task had to hold everyone.
     """
     no_one = F.concat(F.lit("\0"), F.coalesce("clm_id", F.lit("")))
-    people = beneficiaries.withColumnRenamed("bene_id", "_person")
+    people = beneficiaries.withColumnRenamed("bene_id", "_person").hint("merge")
     on = ["_person", *(k for k in keys if k != "bene_id")]
     return claims.withColumn("_person", F.coalesce("bene_id", no_one)).join(people, on, "left").drop("_person")
 
