@@ -1,12 +1,12 @@
 """Journeys of care that close while claim lines arrive.
 
 A journey closes once lines received more than ``gap_days`` after its last day
-show that no further claim followed. Timers on the received time do that, so a
-person whose claims have ended is not looked at again until then.
+show that no further claim followed. Timers on the received time do that, so
+people whose claims have ended are not looked at again until then.
 
 A line may arrive years late and still counts: it can extend, join or reopen
-journeys that were closed. The stream therefore keeps one state row per claim,
-and writes all closed journeys of a person anew whenever some of them may have
+journeys that were closed. The stream therefore keeps every claim in its state,
+and writes all closed journeys of a person anew whenever one of them has
 changed. The table of journeys is the newest version of each person.
 """
 
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import sys
 import uuid
-from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -35,9 +34,12 @@ ship_with_tasks(sys.modules[__name__])
 
 GAP_DAYS = 30
 LINE_COLUMNS = ("bene_id", "clm_id", "clm_from_dt", "clm_thru_dt", "clm_pmt_amt", "received_ts")
-VERSION = "patient_id string, journey_start date, journey_end date, claim_count long, care_path array<string>, paid_cents long"
 JOURNEY = "patient_id string, journey_start date, journey_end date, claim_count long, care_path array<string>, total_payment double"
-EPOCH, DAY_MS = date(1970, 1, 1), 86_400_000
+CLOSED = "patient_id string, start int, end int, care_path array<string>, paid_cents long"
+GROUP = ("claims array<struct<bene_id: string, claim_type: string, clm_id: string, start: int, thru: int, cents: long>>, "
+         "timer long, updated long")
+GROUPS = 8192  # of people; a checkpoint depends on it
+DAY_MS = 86_400_000
 
 
 def _larger(a, b):
@@ -58,45 +60,64 @@ def join_claims(claims, gap_days: int) -> list[list]:
 
 
 class JourneyCloser(StatefulProcessor):
-    """One person's claims, and a timer for the day on which each of them can no longer be followed by another."""
+    """The claims of a group of people, and a timer for the next day on which a journey of theirs can no longer be continued.
+
+    Every call for state or timers leaves the Python worker, which costs far
+    more than joining a person's claims anew. A group therefore keeps its
+    claims in one value, which is read and written once in a batch.
+    """
 
     def __init__(self, gap_days: int) -> None:
         self.gap_days = gap_days
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.claims = handle.getMapState("claims", "claim_type string, clm_id string", "start int, thru int, cents long")
-        self.written = handle.getValueState("written", "watermark long")  # when the person's journeys were last written; -1: changed since
+        self.group = handle.getValueState("group", GROUP)
+
+    def _closes_at(self, journey: list) -> int:
+        return max(0, (journey[1] + self.gap_days + 1) * DAY_MS)
 
-    def _closes_at(self, end: int) -> int:
-        return max(0, (end + self.gap_days + 1) * DAY_MS)
+    def _journeys(self, claims: dict) -> list[list]:
+        """A person's journeys, in the order in which they close."""
+        return join_claims([(start, _larger(start, thru), claim_type, cents) for (claim_type, _), (start, thru, cents) in claims.items() if start is not None],
+                           self.gap_days)
 
     def handleInputRows(self, key, rows, timerValues):
-        changed: dict[tuple, tuple] = {}
-        for row in rows:
-            claim = (row.claim_type, row.clm_id)
-            known = changed.get(claim) or self.claims.getValue(claim) or (None, None, None)
-            changed[claim] = tuple(_larger(a, b) for a, b in zip(known, (row.start, row.thru, row.cents)))
-        for claim, values in changed.items():
-            self.claims.updateValue(claim, values)
-        for close in {self._closes_at(_larger(start, thru)) for start, thru, _ in changed.values() if start is not None}:
-            self.handle.registerTimer(close)
-        if self.written.exists():
-            self.written.update((-1,))
-            self.handle.registerTimer(0)  # in the past: what was written is looked at again in this batch
-        return iter(())
+        return self._update(rows, timerValues.getCurrentWatermarkInMs(), None)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        now = timerValues.getCurrentWatermarkInMs()
-        if self.written.exists() and self.written.get()[0] == now:
-            return  # another timer of this batch has written them
-        self.written.update((now,))
-        dated = ((start, _larger(start, thru), claim_type, cents) for (claim_type, _), (start, thru, cents) in self.claims.iterator() if start is not None)
-        closed = [journey for journey in join_claims(dated, self.gap_days) if self._closes_at(journey[1]) <= now]
-        for start, end, path, cents in closed:
-            yield Row(patient_id=key[0], journey_start=EPOCH + timedelta(start), journey_end=EPOCH + timedelta(end), claim_count=len(path), care_path=path, paid_cents=cents)
-        if not closed:  # takes the place of journeys that were written before and are open again
-            yield Row(patient_id=key[0], journey_start=None, journey_end=None, claim_count=0, care_path=[], paid_cents=0)
+        return self._update((), timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+
+    def _update(self, rows, now: int, expired: int | None):
+        """Add ``rows`` and give all closed journeys of each person for whom they differ from those at the last update."""
+        stored, timer, updated = self.group.get() or ((), None, -1)
+        people: dict[str, dict] = {}
+        for person, claim_type, clm_id, start, thru, cents in stored:
+            people.setdefault(person, {})[claim_type, clm_id] = (start, thru, cents)
+        before: dict[str, list] = {}
+        for _, person, claim_type, clm_id, *values in rows:
+            claims, claim = people.setdefault(person, {}), (claim_type, clm_id)
+            if person not in before:
+                before[person] = [journey for journey in self._journeys(claims) if self._closes_at(journey) <= updated]
+            claims[claim] = tuple(map(_larger, claims[claim], values)) if claim in claims else tuple(values)
+        found, following = [], None
+        for person, claims in people.items():
+            journeys = self._journeys(claims)
+            closed = [journey for journey in journeys if self._closes_at(journey) <= now]
+            if len(closed) < len(journeys):
+                next_close = self._closes_at(journeys[len(closed)]) - 1  # a timer goes off once the time is past it
+                following = next_close if following is None else min(following, next_close)
+            if closed != before[person] if person in before else closed and self._closes_at(closed[-1]) > updated:
+                # A row without dates takes the place of journeys that were written before and are open again.
+                found += [Row(patient_id=person, start=start, end=end, care_path=path, paid_cents=cents)
+                          for start, end, path, cents in closed or [(None, None, [], 0)]]
+        if timer != following:
+            if timer is not None and timer != expired:
+                self.handle.deleteTimer(timer)
+            if following is not None:
+                self.handle.registerTimer(following)
+        self.group.update(([(person, *claim, *values) for person, claims in people.items() for claim, values in claims.items()], following, now))
+        return iter(found)
 
 
 def start_journeys(spark: SparkSession, sources: dict[str, tuple[str, StructType]], checkpoint_dir: str, table_dir: str, gap_days: int = GAP_DAYS,
@@ -117,8 +138,10 @@ def start_journeys(spark: SparkSession, sources: dict[str, tuple[str, StructType
             F.col("bene_id").isNotNull() & is_present("clm_id") & is_present("clm_from_dt")).select(
             "bene_id", F.lit(SETTING_LABELS[setting]).alias("claim_type"), "clm_id", F.unix_date(parse_date("clm_from_dt")).alias("start"),
             F.unix_date(parse_date("clm_thru_dt")).alias("thru"), (parse_decimal("clm_pmt_amt", MONEY) * 100).cast("long").alias("cents")))
-    closing = reduce(DataFrame.unionByName, streams).groupBy("bene_id").transformWithState(
-        JourneyCloser(gap_days), outputStructType=VERSION, outputMode="Update", timeMode="EventTime")
+    closing = reduce(DataFrame.unionByName, streams).select(F.pmod(F.xxhash64("bene_id"), F.lit(GROUPS)).alias("people"), "*").groupBy("people").transformWithState(
+        JourneyCloser(gap_days), outputStructType=CLOSED, outputMode="Update", timeMode="EventTime").select(
+        "patient_id", F.date_from_unix_date("start").alias("journey_start"), F.date_from_unix_date("end").alias("journey_end"),
+        F.size("care_path").cast("long").alias("claim_count"), "care_path", "paid_cents")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch_folders.write_batch(batch, table_dir, batch_id)

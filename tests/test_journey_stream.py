@@ -34,3 +34,38 @@ def test_late_lines_extend_join_and_reopen_journeys(spark, tmp_path):
     assert run(spark, tmp_path, [("B", "5", "2020-01-22", None, "7", datetime(2020, 1, 23))]) == [("B", date(2020, 1, 20), date(2020, 1, 22), 2, 7.0)]
     assert run(spark, tmp_path, [("D", "6", "2020-06-01", None, "7", datetime(2020, 6, 2))]) == [
         ("A", date(2020, 1, 1), date(2020, 3, 2), 3, 9.2), ("B", date(2020, 1, 20), date(2020, 1, 22), 2, 7.0), ("E", date(2020, 2, 4), date(2020, 2, 4), 1, 1.0)]
+
+
+def test_a_group_of_people_is_read_and_written_once_in_a_batch():
+    calls = []
+
+    class Group:  # stands in for the state store
+        value = None
+
+        def get(self):
+            calls.append("get")
+            return self.value
+
+        def update(self, value):
+            calls.append("update")
+            self.value = value
+
+    class Handle:
+        def getValueState(self, *_):
+            return Group()
+
+        def registerTimer(self, time):
+            calls.append(time)
+
+        def deleteTimer(self, time):
+            calls.append(-time)
+
+    class Times:
+        def getCurrentWatermarkInMs(self):
+            return 50 * journey_stream.DAY_MS
+
+    closer = journey_stream.JourneyCloser(30)
+    closer.init(Handle())
+    lines = [(0, f"P{i % 40}", "SNF", str(i), i % 40, None, 100) for i in range(200)]
+    assert {row.patient_id for row in closer.handleInputRows((0,), lines, Times())} == {f"P{i}" for i in range(20)}
+    assert calls == ["get", 51 * journey_stream.DAY_MS - 1, "update"]
