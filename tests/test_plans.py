@@ -29,6 +29,10 @@ def test_state_spend_never_holds_every_beneficiary_in_a_task(spark, small_dir):
     assert "BroadcastHashJoin" not in plan_text(reports.state_yearly_spend(spark, small_dir))
 
 
+def test_spend_subtotals_never_hold_every_beneficiary_in_a_task(spark, small_dir):
+    assert "BroadcastHashJoin" not in plan_text(reports.spend_subtotals(spark, small_dir))
+
+
 def test_no_row_at_a_time_python(spark, small_dir):
     jobs = [reports.top_providers, dashboard.provider_risk_rank, dashboard.payment_density,
             anomaly.detect_anomalies, journeys.beneficiary_care_summary]
