@@ -48,9 +48,14 @@ def is_present(c: Column | str) -> Column:
 
 
 def null_tokens_to_null(c: Column | str) -> Column:
-    """NULL when the raw value is exactly one of :data:`NULL_TOKENS`."""
+    """NULL when the raw value is exactly one of :data:`NULL_TOKENS`.
+
+    The tokens are looked up in an array. ``isin`` would generate code for
+    each of them, and over all columns of an extract that makes a method too
+    long for the JVM to compile, so that it interprets it for every line.
+    """
     c = _col(c)
-    return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), c), c)
 
 
 def parse_decimal(c: Column | str, dtype: str = "decimal(18,2)") -> Column:

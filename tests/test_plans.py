@@ -1,6 +1,8 @@
 """Physical-plan checks: pushdown, bounded top-k, no row-at-a-time Python, no nested loops."""
 
-from carelens.plans import anomaly, dashboard, journeys, reports
+import re
+
+from carelens.plans import anomaly, clean_layer, dashboard, journeys, reports
 
 
 def plan_text(df) -> str:
@@ -33,6 +35,17 @@ def test_spend_subtotals_never_hold_every_beneficiary_in_a_task(spark, small_dir
     assert "BroadcastHashJoin" not in plan_text(reports.spend_subtotals(spark, small_dir))
 
 
+def test_line_cleaning_is_short_enough_to_be_compiled(spark, small_dir, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only generated at run time
+    try:
+        clean_layer.clean_claim_lines(spark, small_dir).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
+
+
 def test_no_row_at_a_time_python(spark, small_dir):
     jobs = [reports.top_providers, dashboard.provider_risk_rank, dashboard.payment_density,
             anomaly.detect_anomalies, journeys.beneficiary_care_summary]
